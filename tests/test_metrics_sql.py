@@ -1,0 +1,16 @@
+"""Metric jobs agree with their reference SQL on the small and the odd table sets."""
+
+import pytest
+
+from marketbars.plans import metrics_jobs as J
+from marketbars.plans.sql import load_sql
+from tests.helpers import assert_frame_matches
+
+JOBS = ["current_bars", "enrich_bars"]
+
+
+@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_job_matches_sql(spark, request, name, which):
+    folder = request.getfixturevalue(which)
+    assert_frame_matches(getattr(J, name)(spark, folder), folder, load_sql(name))
