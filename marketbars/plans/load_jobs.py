@@ -20,10 +20,9 @@ from marketbars import schema as S
 from marketbars.functions import pct
 from marketbars.operators import reshape as R
 from marketbars.operators import summary as A
-from marketbars.operators.bars import current_bars as merge_current_bars
 from marketbars.operators.bars import latest_value, run_extracts, successful_attempts
 from marketbars.operators.metrics import enrich
-from marketbars.plans.metrics_jobs import BAR_COLUMNS, enriched
+from marketbars.plans.metrics_jobs import BAR_COLUMNS, enriched, load_current_bars
 from marketbars.session import new_table_path
 from marketbars.sources import jdbc
 from marketbars.sources.landed import DEFAULT_WATCHLIST, LandedTables
@@ -162,8 +161,7 @@ def lowercase_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_period(spark: SparkSession, folder: str, period: str = "1y", as_of=None) -> DataFrame:
     """Current bars of the trailing period ending at the latest date."""
-    tables = LandedTables(spark, folder)
-    bars = merge_current_bars(tables.bar_extracts, tables.fetch_runs).select(*BAR_COLUMNS)
+    bars = load_current_bars(spark, folder).select(*BAR_COLUMNS)
     return R.filter_period(bars, period, as_of)
 
 

@@ -14,24 +14,41 @@ from marketbars.operators.bars import current_bars as merge_current_bars
 from marketbars.operators.reshape import filter_valid as keep_valid
 from marketbars.operators.reshape import map_company as lookup_company
 from marketbars.operators.reshape import rename_columns as stored_names
+from marketbars.session import new_table_path
 from marketbars.sources.landed import LandedTables
+from marketbars.sources.stored import read_parquet
 
 BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume", "dividends", "stock_splits")
 
 
-def load_current_bars(spark: SparkSession, folder: str) -> DataFrame:
+def write_current_bars(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Merge the landed extracts into current bars, store them at ``target``, read them back.
+
+    Rows are sorted by ticker and date inside each file, so Parquet row-group
+    statistics let later scans skip tickers and dates they do not need.  The
+    stored table also cuts the lineage: every job built on it starts from
+    the table, not from the landed extracts, and an executor lost later
+    costs no re-merge.
+    """
     t = LandedTables(spark, folder)
-    return merge_current_bars(t.bar_extracts, t.fetch_runs)
+    merged = merge_current_bars(t.bar_extracts, t.fetch_runs)
+    merged.sortWithinPartitions("ticker", "date").write.parquet(target)
+    return read_parquet(spark, target)
+
+
+def load_current_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Current bars stored as a fresh table in the shared folder."""
+    return write_current_bars(spark, folder, new_table_path(spark, "current_bars"))
 
 
 def current_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """One current bar per ticker and day; later successful attempts win."""
+    """One current bar per ticker and day, later successful attempts winning, as a stored table."""
     return load_current_bars(spark, folder)
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
     t = LandedTables(spark, folder)
-    return M.enrich(merge_current_bars(t.bar_extracts, t.fetch_runs), t.symbols)
+    return M.enrich(load_current_bars(spark, folder), t.symbols)
 
 
 def enrich_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +59,7 @@ def enrich_bars(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_bars_global_lag(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics table with the lag taken across the whole table."""
     t = LandedTables(spark, folder)
-    return M.enrich_global_lag(merge_current_bars(t.bar_extracts, t.fetch_runs), t.symbols)
+    return M.enrich_global_lag(load_current_bars(spark, folder), t.symbols)
 
 
 def valid_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,6 +180,6 @@ def sector_avg_return_by_sector(spark: SparkSession, folder: str) -> DataFrame:
 def map_company(spark: SparkSession, folder: str, unmapped: str = "ticker") -> DataFrame:
     """Company of every current bar from the dictionary, by exact ticker match."""
     t = LandedTables(spark, folder)
-    return lookup_company(merge_current_bars(t.bar_extracts, t.fetch_runs), t.symbols, unmapped).select(
+    return lookup_company(load_current_bars(spark, folder), t.symbols, unmapped).select(
         "ticker", "date", "company"
     )

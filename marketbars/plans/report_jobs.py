@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketbars.operators.ranking import rank_descending, top_k_per_group
+from marketbars.operators.ranking import rank_descending, top_and_bottom_k
 from marketbars.plans.metrics_jobs import enriched, load_current_bars
 
 
@@ -42,14 +42,11 @@ def top_movers(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Per date, the k largest gainers and losers by daily return (ties by ticker)."""
     m = enriched(spark, folder).where(F.col("daily_return_pct").isNotNull())
     m = m.select("date", "ticker", "company", "daily_return_pct")
-    gainers = top_k_per_group(
-        m, ["date"], [F.col("daily_return_pct").desc(), F.col("ticker")], k, salt_of="ticker"
-    ).withColumn("side", F.lit("gainer"))
-    losers = top_k_per_group(
-        m, ["date"], [F.col("daily_return_pct").asc(), F.col("ticker")], k, salt_of="ticker"
-    ).withColumn("side", F.lit("loser"))
-    cols = ["date", "side", F.col("rank").cast("int").alias("rank"), "ticker", "company", "daily_return_pct"]
-    return gainers.select(*cols).unionByName(losers.select(*cols))
+    ranked = top_and_bottom_k(m, ["date"], "daily_return_pct", "ticker", k)
+    side = F.when(F.col("side") == "top", "gainer").otherwise("loser")
+    return ranked.select(
+        "date", side.alias("side"), F.col("rank").cast("int").alias("rank"), "ticker", "company", "daily_return_pct"
+    )
 
 
 def volume_spikes(spark: SparkSession, folder: str, threshold: float = 2.0) -> DataFrame:
