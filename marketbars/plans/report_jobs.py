@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketbars.functions import pct
 from marketbars.operators.ranking import rank_descending, top_and_bottom_k
 from marketbars.plans.metrics_jobs import enriched, load_current_bars
 
@@ -111,3 +112,58 @@ def approx_return_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("ticker", "n", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p95"))
     )
+
+
+def drawdowns(metrics: DataFrame) -> DataFrame:
+    """Deepest fall of each ticker's close below its running peak.
+
+    The running peak is a window over the ticker's own series; the trough
+    is the row with the lowest drawdown (earliest on ties) and the peak date
+    the first day the peak close was reached before it.
+    """
+    w = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    series = metrics.select("ticker", "company", "date", "close_price").withColumn(
+        "peak_close", F.max("close_price").over(w)
+    )
+    series = series.withColumn("drawdown_pct", pct(F.col("close_price"), F.col("peak_close")))
+    trough = series.groupBy("ticker").agg(
+        F.min(F.struct("drawdown_pct", "date", "peak_close", "close_price", "company")).alias("t")
+    ).select(
+        "ticker",
+        F.col("t.company").alias("company"),
+        F.col("t.date").alias("trough_date"),
+        F.col("t.peak_close").alias("peak_close"),
+        F.col("t.close_price").alias("trough_close"),
+        F.col("t.drawdown_pct").alias("max_drawdown_pct"),
+    )
+    peak_dates = (
+        series.join(trough.select("ticker", "trough_date", F.col("peak_close").alias("_peak")), "ticker")
+        .where((F.col("date") <= F.col("trough_date")) & (F.col("close_price") == F.col("_peak")))
+        .groupBy("ticker")
+        .agg(F.min("date").alias("peak_date"))
+    )
+    return trough.join(peak_dates, "ticker").select(
+        "ticker", "company", "peak_date", "trough_date", "peak_close", "trough_close", "max_drawdown_pct"
+    )
+
+
+def drawdown_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: the deepest peak-to-trough fall of the close and the dates it spans."""
+    return drawdowns(enriched(spark, folder))
+
+
+def monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and calendar month: first and last valid close and the return between them."""
+    m = enriched(spark, folder)
+    per = m.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(
+        F.max_by("company", "date").alias("company"),
+        F.count(F.lit(1)).alias("trading_days"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.min_by("close_price", "date").alias("first_close"),
+        F.max_by("close_price", "date").alias("last_close"),
+    )
+    return per.withColumn("month_return", pct(F.col("last_close"), F.col("first_close"))).select(
+        "ticker", "company", "month", "trading_days", "first_date", "last_date", "first_close",
+        "last_close", "month_return",
+    )
