@@ -260,3 +260,13 @@ def enrich_global_lag(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     )
     metrics = relative_performance(sector_avg_return(metrics))
     return metrics.select(*METRIC_COLUMNS)
+
+
+def enrich_bars(bars: DataFrame, symbols: DataFrame, lag_scope: str = "company") -> DataFrame:
+    """The metrics table with the previous close taken per ticker (``"company"``)
+    or across the whole table in (date, company, ticker) order (``"global"``)."""
+    if lag_scope == "company":
+        return enrich(bars, symbols)
+    if lag_scope == "global":
+        return enrich_global_lag(bars, symbols)
+    raise ValueError("lag_scope must be 'company' or 'global'")
