@@ -18,7 +18,7 @@ def _read(relative: str) -> str:
 
 
 def load_sql(name: str) -> str:
-    """The reference SQL of job ``name`` with its fragments spliced in."""
+    """The expected-result SQL of job ``name`` with its fragments spliced in."""
 
     def splice(text: str, depth: int = 0) -> str:
         if depth > 8:

@@ -10,7 +10,7 @@ run_rows AS (
     ) WHERE rn = 1
 ),
 as_of AS (SELECT run_id, max(date) AS as_of FROM run_rows GROUP BY run_id),
-judged AS (
+scored AS (
     SELECT x.run_id, x.ticker, x.date,
            CAST((epoch_us(x.received_at) - epoch_us(r.requested_at)) // 1000000 AS BIGINT) AS delay_seconds,
            CASE
@@ -23,5 +23,5 @@ judged AS (
     FROM run_rows x JOIN fetch_runs r ON r.run_id = x.run_id JOIN as_of a ON a.run_id = x.run_id
 )
 SELECT run_id, ticker, date, delay_seconds, coalesce(date <= cutoff, false) AS out_of_period
-FROM judged
+FROM scored
 WHERE delay_seconds > 3600 OR coalesce(date <= cutoff, false)
