@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketbars.functions import normalize_ticker
 from marketbars.operators.metrics import enrich_bars
 from marketbars.operators.reshape import filter_period
 from marketbars.operators.summary import EmptyExtractError, verify_load
@@ -44,13 +43,15 @@ def daily_load(
 ) -> DataFrame:
     """Append the enriched trailing period of ``tickers`` to ``sink``; return one summary row.
 
-    ``current`` holds current bars (see ``operators.bars.current_bars``).
-    Raises ``EmptyExtractError`` when no requested ticker has a bar in the
+    ``current`` holds current bars (see ``operators.bars.current_bars``),
+    whose tickers are already trimmed and upper-cased, so the ticker list
+    is matched on the stored column itself and the predicate reaches the
+    Parquet scan.  Raises ``EmptyExtractError`` when no requested ticker has a bar in the
     period; a single missing ticker among several is not an error.
     """
     tickers = list(tickers)
     wanted = sorted({t.strip().upper() for t in tickers})
-    selected = current.where(normalize_ticker(F.col("ticker")).isin(wanted))
+    selected = current.where(F.col("ticker").isin(wanted))
     selected = filter_period(selected, period, as_of)
     if selected.isEmpty():
         raise EmptyExtractError(f"no bars for {tickers} in period {period}")

@@ -47,3 +47,15 @@ def test_top_movers_computes_metrics_once(spark, small_dir):
 
     p = plan(top_movers(spark, small_dir))
     assert "Union" not in p
+
+
+def test_ticker_selection_on_stored_bars_reaches_the_scan(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from marketbars.plans.metrics_jobs import load_current_bars
+
+    stored = load_current_bars(spark, small_dir).where(F.col("ticker").isin(["ORB", "KLP"]))
+    explain = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = stored._jdf.queryExecution().explainString(explain)
+    pushed = text.split("PushedFilters")[1].split("\n")[0]
+    assert "In(ticker" in pushed
