@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions import pct, r2
+from marketbars.operators.joins import checked_broadcast
 from marketbars.operators.reshape import filter_valid, map_company, rename_columns
 from marketbars.schema import METRIC_COLUMNS
 
@@ -126,8 +127,9 @@ def sector_avg_return(
 
     Grouped by date alone the averages form a calendar-sized table (one row
     per trading day, about 260 a year, whatever the number of tickers or
-    rows), which is broadcast back to the rows.  For finer groups, whose
-    count grows with the data, a window over the group is used instead.
+    rows); it is stored, its size checked, and broadcast back to the rows.
+    For finer groups, whose count grows with the data, a window over the
+    group is used instead.
     """
     if "daily_return_pct" not in df.columns:
         df = daily_return_pct(df, series)
@@ -137,7 +139,7 @@ def sector_avg_return(
         per_date = df.groupBy(*by).agg(
             _mean_of_cents(F.sum(cents), F.count(cents)).alias("sector_avg_return")
         )
-        return df.join(F.broadcast(per_date), by, "left")
+        return df.join(checked_broadcast(per_date), by, "left")
     w = Window.partitionBy(*by)
     return df.withColumn(
         "sector_avg_return", _mean_of_cents(F.sum(cents).over(w), F.count(cents).over(w))
@@ -233,7 +235,7 @@ def enrich_global_lag(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     carried = last_per_date.select(
         "date", F.lag("_last_close").over(Window.orderBy("date")).alias("_prev_date_close")
     )
-    with_prev = lagged.join(F.broadcast(carried), "date", "left").withColumn(
+    with_prev = lagged.join(checked_broadcast(carried), "date", "left").withColumn(
         "previous_close", F.coalesce(F.col("_lag_in_date"), F.col("_prev_date_close"))
     ).drop("_lag_in_date", "_prev_date_close")
 

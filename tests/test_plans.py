@@ -59,3 +59,16 @@ def test_ticker_selection_on_stored_bars_reaches_the_scan(spark, small_dir):
     text = stored._jdf.queryExecution().explainString(explain)
     pushed = text.split("PushedFilters")[1].split("\n")[0]
     assert "In(ticker" in pushed
+
+
+def test_checked_broadcast_falls_back_beyond_limit(spark):
+    from marketbars.operators.joins import checked_broadcast
+
+    big = spark.range(100).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in plan(big.join(checked_broadcast(small, 50), "k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan(big.join(checked_broadcast(small, 5), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
