@@ -21,3 +21,21 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def store_table(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Write ``df`` to a fresh table in the shared folder; return it read back and its row count.
+
+    The count is observed while the rows are written, so it costs no extra
+    pass.  Reading the stored table back cuts the lineage of ``df``.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    from marketbars.session import new_table_path
+
+    spark = df.sparkSession
+    path = new_table_path(spark, name)
+    seen = Observation(f"rows_of_{name}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.parquet(path), int(seen.get["rows"])
