@@ -23,6 +23,7 @@ from marketbars.functions import pct, r2
 from marketbars.operators.joins import checked_broadcast
 from marketbars.operators.reshape import filter_valid, map_company, rename_columns
 from marketbars.schema import METRIC_COLUMNS
+from marketbars.sources.stored import store_table
 
 SERIES = ("ticker",)
 CROSS_SECTION = ("date",)
@@ -215,30 +216,47 @@ def enrich(
     return metrics.select(*extra, *METRIC_COLUMNS)
 
 
-def enrich_global_lag(bars: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The metrics table with the lag taken over the whole table.
+GLOBAL_ORDER = ("date", "company", "ticker")
+
 
-    All valid rows are put in one order (date, company, ticker) and each
-    takes the close of the row before it, whatever its ticker; only the very
-    first row has none.  Computed without a single-partition window: rows lag
-    within their date, and each date's first row takes the last close of the
-    previous date from a calendar-sized table of per-date last closes.
-    Volatility still covers the ticker's own last seven rows.
+def previous_close_global(prepared: DataFrame, ranges: int | None = None) -> DataFrame:
+    """(ticker, date, previous_close) with the lag taken over the whole table.
+
+    All rows are put in one order (date, company, ticker) and each takes the
+    close of the row before it; only the very first row has none.  No task
+    holds a whole date: the rows are cut into ``ranges`` contiguous,
+    equally filled key ranges (a range partitioning samples the keys), the
+    range number of each row is fixed by storing the narrow keyed table,
+    rows lag within their range, and the first row of each range takes the
+    last close of the range before it from a table of one row per range.
     """
-    prepared = prepare_bars(bars, symbols)
-    within = Window.partitionBy("date").orderBy("company", "ticker")
-    lagged = prepared.withColumn("_lag_in_date", F.lag("close_price").over(within))
-    last_per_date = prepared.groupBy("date").agg(
-        F.max_by("close_price", F.struct("company", "ticker")).alias("_last_close")
+    spark = prepared.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c) for c in GLOBAL_ORDER]
+    keyed = prepared.select(*GLOBAL_ORDER, "close_price")
+    ranged = keyed.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+    stored, _ = store_table(ranged, "global_order")
+    local = stored.withColumn(
+        "_prev", F.lag("close_price").over(Window.partitionBy("_range").orderBy(*order))
     )
-    # One row per trading day: the only globally ordered step, calendar-sized.
-    carried = last_per_date.select(
-        "date", F.lag("_last_close").over(Window.orderBy("date")).alias("_prev_date_close")
+    last = stored.groupBy("_range").agg(F.max_by("close_price", F.struct(*order)).alias("_last"))
+    # At most `ranges` rows: the only globally ordered step.
+    carried = last.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_carry"))
+    return local.join(F.broadcast(carried), "_range").select(
+        "ticker", "date", F.coalesce("_prev", "_carry").alias("previous_close")
     )
-    with_prev = lagged.join(checked_broadcast(carried), "date", "left").withColumn(
-        "previous_close", F.coalesce(F.col("_lag_in_date"), F.col("_prev_date_close"))
-    ).drop("_lag_in_date", "_prev_date_close")
 
+
+def enrich_global_lag(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The metrics table with the lag taken over the whole table.
+
+    The lag, and so the returns, gaps, volatility and cross-sectional
+    figures built on it, follow ``previous_close_global``; every other
+    metric is per ticker as in ``enrich``.  Volatility still covers the
+    ticker's own last seven rows.
+    """
+    prepared = prepare_bars(bars, symbols)
+    with_prev = prepared.join(previous_close_global(prepared), ["ticker", "date"])
     w = series_window(SERIES)
     first = with_prev.withColumns(
         {

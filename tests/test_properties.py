@@ -71,3 +71,14 @@ def test_older_attempt_never_replaces_newer_bar(spark, small_dir):
     merged = current_bars(t.bar_extracts.unionByName(old_rows), t.fetch_runs.unionByName(old_runs))
     assert base == rows_of(merged.where(F.col("run_id") < 10**15))
     assert merged.count() >= len(base)
+
+
+def test_global_lag_does_not_depend_on_the_number_of_ranges(spark, small_dir):
+    from marketbars.operators.metrics import prepare_bars, previous_close_global
+
+    t = LandedTables(spark, small_dir)
+    prepared = prepare_bars(current_bars(t.bar_extracts, t.fetch_runs), t.symbols)
+    one = rows_of(previous_close_global(prepared, ranges=1))
+    assert one == rows_of(previous_close_global(prepared, ranges=5))
+    assert one == rows_of(previous_close_global(prepared, ranges=64))
+    assert sum(1 for r in one if r[2] is None) == 1
