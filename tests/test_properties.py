@@ -1,6 +1,5 @@
 """Laws of the metrics: order and partitioning do not matter, series are independent."""
 
-import os
 
 from pyspark.sql import functions as F
 

@@ -117,3 +117,19 @@ def test_scan_quotes_matches_any_spelling(spark, tmp_path):
     out = scan_quotes(spark, path, ["AAPL", "QQQQ"]).collect()
     assert [r.ticker for r in out] == ["AAPL", "AAPL"]
     assert any(r.close != r.close for r in out)  # NaN is kept as stored
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json", "parquet"])
+def test_scan_quotes_reads_other_formats(spark, tmp_path, fmt):
+    rows = [
+        # Made-up landed bars.
+        (1, dt.datetime(2025, 1, 2, 8), d(2), "orb", 1.0, 2.0, 0.5, 1.5, 10.0, 0.0, 0.0),
+        (1, dt.datetime(2025, 1, 2, 8), d(2), "KLP", 1.0, 2.0, 0.5, 1.5, 10.0, 0.0, 0.0),
+    ]
+    path = str(tmp_path / f"bars.{fmt}")
+    writer = spark.createDataFrame(rows, S.BAR_EXTRACTS).write.format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    writer.save(path)
+    out = scan_quotes(spark, path, ["ORB"], fmt=fmt).collect()
+    assert [(r.ticker, r.close, r.date) for r in out] == [("ORB", 1.5, d(2))]
