@@ -55,3 +55,24 @@ def test_empty_extract_raises_naming_attempts(spark):
     with pytest.raises(EmptyExtractError, match=r"\[2, 3\]"):
         require_rows(counts)
     require_rows(counts.where("run_id = 1"))
+
+
+def test_failed_append_leaves_target_unchanged(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    metrics = metrics_jobs.enrich_bars(spark, small_dir)
+    url = embedded_url()
+    jdbc.write_jdbc(metrics, url, "stored")
+    n = metrics.count()
+    # A load that fails part-way: one partition's rows raise while being written.
+    broken = metrics.repartition(4).withColumn(
+        "close_price",
+        F.when(F.spark_partition_id() == 2, F.raise_error(F.lit("lost mid-load"))).otherwise(F.col("close_price")),
+    )
+    with pytest.raises(Exception):
+        jdbc.write_jdbc(broken, url, "stored")
+    assert jdbc.read_jdbc(spark, url, "stored").count() == n
+    tables = jdbc.read_jdbc(
+        spark, url, None, query="SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'"
+    ).collect()
+    assert [r[0] for r in tables] == ["STORED"]
