@@ -76,3 +76,28 @@ def test_failed_append_leaves_target_unchanged(spark, small_dir):
         spark, url, None, query="SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'"
     ).collect()
     assert [r[0] for r in tables] == ["STORED"]
+
+
+def test_replay_stops_on_an_empty_successful_extract(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from marketbars.plans.load_jobs import replay_long_runs
+    from marketbars.sources.landed import LandedTables
+
+    t = LandedTables(spark, small_dir)
+    folder = tmp_path / "tables"
+    for name in ("bar_extracts", "symbols", "quotes_wide"):
+        getattr(t, name).write.parquet(str(folder / f"{name}.parquet"))
+    # A made-up successful attempt that landed no rows.
+    extra = t.fetch_runs.limit(1).select(
+        F.lit(999).cast("long").alias("run_id"), F.lit("screen_test").alias("job"),
+        F.lit(dt.date(2025, 3, 3)).alias("logical_date"), F.lit(1).alias("attempt"),
+        F.lit(dt.datetime(2025, 3, 3, 9)).alias("requested_at"), F.array(F.lit("ORB")).alias("tickers"),
+        F.lit("5d").alias("period"), F.lit("long").alias("layout"), F.lit("success").alias("status"),
+        F.lit(None).cast("string").alias("message"),
+    )
+    t.fetch_runs.unionByName(extra).write.parquet(str(folder / "fetch_runs.parquet"))
+    with pytest.raises(EmptyExtractError, match="999"):
+        replay_long_runs(spark, str(folder), str(tmp_path / "target"))
