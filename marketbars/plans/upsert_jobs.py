@@ -17,7 +17,7 @@ from marketbars.plans.load_jobs import enriched_runs
 from marketbars.schema import METRIC_COLUMNS
 from marketbars.session import new_table_path
 from marketbars.sources.landed import LandedTables
-from marketbars.sources.stored import append_parquet, read_parquet
+from marketbars.sources.stored import append_parquet, path_exists, read_parquet
 from marketbars.sources.versioned import VersionedTables
 
 
@@ -74,12 +74,9 @@ def append_new_runs(
             .where("_rn = 1")
             .select("run_id", *METRIC_COLUMNS)
         )
-        try:
+        if path_exists(spark, target):
             stored = read_parquet(spark, target).select("ticker", "date")
             candidates = candidates.join(stored, ["ticker", "date"], "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
         append_parquet(candidates, target)
         ledger.commit(0, {"target": target}, "run", batch.withColumnRenamed("run_id", "id"))
 
