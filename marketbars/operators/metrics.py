@@ -32,6 +32,7 @@ _CENTS = "decimal(38,2)"
 
 
 def series_window(series: Sequence[str] = SERIES):
+    """One series per key, in date order."""
     return Window.partitionBy(*series).orderBy("date")
 
 

@@ -47,6 +47,7 @@ def current_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics table over freshly stored current bars."""
     t = LandedTables(spark, folder)
     return M.enrich(load_current_bars(spark, folder), t.symbols)
 
@@ -78,84 +79,98 @@ def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_range(spark: SparkSession, folder: str) -> DataFrame:
+    """High minus low of each valid current bar, rounded to cents."""
     return M.daily_range(valid_bars(spark, folder)).select(
         "ticker", "date", "high_price", "low_price", "daily_range"
     )
 
 
 def daily_range_pct(spark: SparkSession, folder: str) -> DataFrame:
+    """The high-low range of each valid bar as a percentage of its low."""
     return M.daily_range_pct(valid_bars(spark, folder)).select(
         "ticker", "date", "high_price", "low_price", "daily_range_pct"
     )
 
 
 def previous_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's close on its previous valid bar."""
     return M.previous_close(valid_bars(spark, folder)).select(
         "ticker", "date", "close_price", "previous_close"
     )
 
 
 def previous_close_global(spark: SparkSession, folder: str) -> DataFrame:
+    """The close of the previous row of the whole table in (date, company, ticker) order."""
     return enrich_bars_global_lag(spark, folder).select(
         "ticker", "date", "company", "close_price", "previous_close"
     )
 
 
 def daily_return_pct(spark: SparkSession, folder: str) -> DataFrame:
+    """Close-to-close percentage change of each ticker's valid bars."""
     return M.daily_return_pct(valid_bars(spark, folder)).select(
         "ticker", "date", "close_price", "previous_close", "daily_return_pct"
     )
 
 
 def gap_pct(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening gap: percentage change from the previous valid close to the open."""
     return M.gap_pct(valid_bars(spark, folder)).select(
         "ticker", "date", "open_price", "previous_close", "gap_pct"
     )
 
 
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Fourteen-row moving average of each ticker's close."""
     return M.moving_average(valid_bars(spark, folder), 14).select(
         "ticker", "date", "close_price", "mov_avg_14d"
     )
 
 
 def moving_average_7d(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-row moving average of each ticker's close."""
     return M.moving_average(valid_bars(spark, folder), 7).select(
         "ticker", "date", "close_price", "mov_avg_7d"
     )
 
 
 def volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-row sample standard deviation of the rounded daily returns."""
     return M.volatility(valid_bars(spark, folder), 7).select(
         "ticker", "date", "daily_return_pct", "volatility_7d"
     )
 
 
 def average_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-row average traded volume per ticker."""
     return M.average_volume(valid_bars(spark, folder), 7).select(
         "ticker", "date", "volume", "avg_volume_7d"
     )
 
 
 def volume_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """The day's volume over the rounded seven-row average volume."""
     return M.volume_ratio(valid_bars(spark, folder), 7).select(
         "ticker", "date", "volume", "avg_volume_7d", "volume_ratio"
     )
 
 
 def sector_avg_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of all tickers' daily returns on each date, unrounded."""
     return M.sector_avg_return(valid_bars(spark, folder)).select(
         "ticker", "date", "daily_return_pct", "sector_avg_return"
     )
 
 
 def relative_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each daily return minus that date's cross-sectional average."""
     return M.relative_performance(valid_bars(spark, folder)).select(
         "ticker", "date", "daily_return_pct", "sector_avg_return", "relative_performance"
     )
 
 
 def cumulative_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentage change of each close from the ticker's first valid close."""
     return M.cumulative_return(valid_bars(spark, folder)).select(
         "ticker", "date", "close_price", "cumulative_return"
     )

@@ -31,5 +31,6 @@ def load_sql(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the jobs that have expected-result SQL."""
     root = resources.files(__name__)
     return sorted(p.name[:-4] for p in root.iterdir() if p.name.endswith(".sql"))

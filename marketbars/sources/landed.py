@@ -30,18 +30,22 @@ def _read(spark: SparkSession, path: str, struct, fmt: str = "parquet") -> DataF
 
 
 def read_bar_extracts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed bars of long-layout attempts."""
     return _read(spark, path, S.BAR_EXTRACTS, fmt)
 
 
 def read_fetch_runs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """One row per fetch attempt."""
     return _read(spark, path, S.FETCH_RUNS, fmt)
 
 
 def read_symbols(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The ticker dictionary."""
     return _read(spark, path, S.SYMBOLS, fmt)
 
 
 def read_quotes_wide(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Wide watchlist downloads."""
     return _read(spark, path, S.QUOTES_WIDE, fmt)
 
 

@@ -16,6 +16,8 @@ from marketbars.sources.stored import append_parquet, read_parquet
 
 @dataclass(frozen=True)
 class ParquetSink:
+    """Appends to, and reads back, a Parquet folder."""
+
     path: str
 
     def append(self, df: DataFrame) -> None:
@@ -27,6 +29,8 @@ class ParquetSink:
 
 @dataclass(frozen=True)
 class JdbcSink:
+    """Appends to, and reads back, a JDBC table (atomic appends)."""
+
     url: str
     table: str = "stock_etl"
     properties: dict = field(default_factory=dict, repr=False)

@@ -17,6 +17,7 @@ def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A stored Parquet table, optionally with a declared schema."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
