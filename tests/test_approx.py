@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from marketbars.plans import load_jobs, metrics_jobs, quality_jobs, report_jobs
@@ -9,9 +11,11 @@ from marketbars.sources.landed import LandedTables
 from tests.helpers import duck_rows
 
 
-def test_return_quantiles_within_rank_tolerance(spark, small_dir):
-    got = {r.ticker: r for r in report_jobs.approx_return_quantiles(spark, small_dir).collect()}
-    metrics = metrics_jobs.enrich_bars(spark, small_dir).where(F.col("daily_return_pct").isNotNull())
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_return_quantiles_within_rank_tolerance(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = {r.ticker: r for r in report_jobs.approx_return_quantiles(spark, folder).collect()}
+    metrics = metrics_jobs.enrich_bars(spark, folder).where(F.col("daily_return_pct").isNotNull())
     values = {}
     for r in metrics.select("ticker", "daily_return_pct").collect():
         values.setdefault(r.ticker, []).append(r.daily_return_pct)
@@ -45,11 +49,13 @@ def test_top_tickers_report_every_heavy_ticker(spark, odd_dir):
         assert abs(approx - exact[ticker]) <= 0.01 * exact[ticker]
 
 
-def test_approx_verify_load_close_to_exact(spark, small_dir):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_approx_verify_load_close_to_exact(spark, request, which):
     from marketbars.plans.sql import load_sql
 
-    approx = load_jobs.approx_verify_load(spark, small_dir).first()
-    _, rows = duck_rows(small_dir, load_sql("verify_load"))
+    folder = request.getfixturevalue(which)
+    approx = load_jobs.approx_verify_load(spark, folder).first()
+    _, rows = duck_rows(folder, load_sql("verify_load"))
     total, companies, earliest, latest = rows[0]
     assert (approx.total_records, approx.earliest_date, approx.latest_date) == (total, earliest, latest)
     if companies < 100:

@@ -1,6 +1,7 @@
 """Laws of the metrics: order and partitioning do not matter, series are independent."""
 
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketbars.operators.bars import current_bars
@@ -15,8 +16,9 @@ def rows_of(df):
     return sorted(tuple(_norm(x) for x in r) for r in df.collect())
 
 
-def test_result_ignores_row_order_and_partitioning(spark, small_dir):
-    t = LandedTables(spark, small_dir)
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_result_ignores_row_order_and_partitioning(spark, request, which):
+    t = LandedTables(spark, request.getfixturevalue(which))
     base = rows_of(enrich(current_bars(t.bar_extracts, t.fetch_runs), t.symbols))
     shuffled_bars = t.bar_extracts.repartition(7).orderBy(F.rand(3))
     shuffled_runs = t.fetch_runs.repartition(3)
@@ -24,8 +26,9 @@ def test_result_ignores_row_order_and_partitioning(spark, small_dir):
     assert base == again
 
 
-def test_repeated_landed_rows_change_nothing(spark, small_dir):
-    t = LandedTables(spark, small_dir)
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_repeated_landed_rows_change_nothing(spark, request, which):
+    t = LandedTables(spark, request.getfixturevalue(which))
     base = rows_of(current_bars(t.bar_extracts, t.fetch_runs))
     doubled = rows_of(current_bars(t.bar_extracts.unionAll(t.bar_extracts), t.fetch_runs))
     assert base == doubled
