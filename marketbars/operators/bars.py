@@ -10,7 +10,7 @@ never change the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars import schema as S
@@ -26,7 +26,7 @@ def successful_attempts(runs: DataFrame, layout: str | None = None) -> DataFrame
     return runs.where(cond)
 
 
-def latest_value(order: list[str], values: list[str]) -> F.Column:
+def latest_value(order: list[str], values: list[str]) -> Column:
     """Struct of ``order + values`` from the row that sorts last by ``order``.
 
     Ties on ``order`` fall to the values themselves, so the choice never
