@@ -137,9 +137,8 @@ def late_arrivals(extracts: DataFrame, runs: DataFrame, max_delay_seconds: int =
     """
     meta = runs.select("run_id", "requested_at", "period")
     as_of = extracts.groupBy("run_id").agg(F.max("date").alias("_as_of"))
-    delay = F.floor(
-        (F.unix_micros("received_at") - F.unix_micros("requested_at")) / F.lit(1_000_000)
-    ).cast("long")
+    # Whole seconds, truncated toward zero also for rows stamped before their request.
+    delay = ((F.unix_micros("received_at") - F.unix_micros("requested_at")) / F.lit(1_000_000)).cast("long")
     cutoff = period_cutoff(F.col("period"), F.col("_as_of"))
     out = (
         extracts.join(meta, "run_id")

@@ -12,7 +12,7 @@ run_rows AS (
 as_of AS (SELECT run_id, max(date) AS as_of FROM run_rows GROUP BY run_id),
 scored AS (
     SELECT x.run_id, x.ticker, x.date,
-           CAST((epoch_us(x.received_at) - epoch_us(r.requested_at)) // 1000000 AS BIGINT) AS delay_seconds,
+           CAST(trunc((epoch_us(x.received_at) - epoch_us(r.requested_at)) / 1000000.0) AS BIGINT) AS delay_seconds,
            CASE
                WHEN r.period = 'max' THEN NULL
                WHEN r.period = 'ytd' THEN CAST(make_date(year(a.as_of), 1, 1) - 1 AS DATE)

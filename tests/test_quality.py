@@ -57,6 +57,7 @@ def test_late_arrivals_delay_boundary_and_periods(spark):
             (2, "A", dt.date(1999, 1, 4), t0),  # 'max' keeps everything
             (3, "A", dt.date(2024, 12, 31), t0),  # before January 1 of the as_of year
             (3, "B", dt.date(2025, 1, 2), t0),
+            (3, "C", dt.date(2025, 1, 3), t0 - dt.timedelta(seconds=7200, microseconds=500)),  # stamped early
         ],
     )
     got = {(x.run_id, x.ticker): (x.delay_seconds, x.out_of_period) for x in Q.late_arrivals(e, r).collect()}
