@@ -164,17 +164,19 @@ def series_metrics(df: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
 
     The first pass (lag, moving averages, first close) and the second
     (volatility of the returns the first made possible) share one partitioning
-    and ordering, so the plan has a single exchange and a single sort.
+    and ordering, so the plan has a single exchange and a single sort.  A
+    ``previous_close`` already present (such as the whole-table lag) is kept
+    and the returns, gaps and volatility follow from it.
     """
     w = series_window(series)
-    first = df.withColumns(
-        {
-            "previous_close": F.lag("close_price").over(w),
-            "mov_avg_14d": r2(F.avg("close_price").over(_trailing(14, series))),
-            "avg_volume_7d": r2(F.avg("volume").over(_trailing(7, series))),
-            "_first_close": F.first("close_price").over(w),
-        }
-    )
+    first_pass = {
+        "mov_avg_14d": r2(F.avg("close_price").over(_trailing(14, series))),
+        "avg_volume_7d": r2(F.avg("volume").over(_trailing(7, series))),
+        "_first_close": F.first("close_price").over(w),
+    }
+    if "previous_close" not in df.columns:
+        first_pass = {"previous_close": F.lag("close_price").over(w), **first_pass}
+    first = df.withColumns(first_pass)
     derived = first.withColumns(
         {
             "daily_return_pct": pct(F.col("close_price"), F.col("previous_close")),
@@ -258,28 +260,7 @@ def enrich_global_lag(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """
     prepared = prepare_bars(bars, symbols)
     with_prev = prepared.join(previous_close_global(prepared), ["ticker", "date"])
-    w = series_window(SERIES)
-    first = with_prev.withColumns(
-        {
-            "mov_avg_14d": r2(F.avg("close_price").over(_trailing(14, SERIES))),
-            "avg_volume_7d": r2(F.avg("volume").over(_trailing(7, SERIES))),
-            "_first_close": F.first("close_price").over(w),
-        }
-    )
-    derived = first.withColumns(
-        {
-            "daily_return_pct": pct(F.col("close_price"), F.col("previous_close")),
-            "daily_range": r2(F.col("high_price") - F.col("low_price")),
-            "daily_range_pct": pct(F.col("high_price"), F.col("low_price")),
-            "gap_pct": pct(F.col("open_price"), F.col("previous_close")),
-            "volume_ratio": r2(F.try_divide(F.col("volume"), F.col("avg_volume_7d"))),
-            "cumulative_return": pct(F.col("close_price"), F.col("_first_close")),
-        }
-    ).drop("_first_close")
-    metrics = derived.withColumn(
-        "volatility_7d", r2(F.stddev_samp("daily_return_pct").over(_trailing(7, SERIES)))
-    )
-    metrics = relative_performance(sector_avg_return(metrics))
+    metrics = relative_performance(sector_avg_return(series_metrics(with_prev)))
     return metrics.select(*METRIC_COLUMNS)
 
 
