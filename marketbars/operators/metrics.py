@@ -220,24 +220,32 @@ def enrich(
 
 
 GLOBAL_ORDER = ("date", "company", "ticker")
+# Largest date, in rows, that the per-date lag lets one task hold.
+MAX_ROWS_PER_DATE = 1_000_000
 
 
-def previous_close_global(prepared: DataFrame, ranges: int | None = None) -> DataFrame:
-    """(ticker, date, previous_close) with the lag taken over the whole table.
+def _lag_within_dates(prepared: DataFrame) -> DataFrame:
+    """Lag inside each date; each date's first row takes the previous date's last close."""
+    within = Window.partitionBy("date").orderBy("company", "ticker")
+    lagged = prepared.withColumn("_prev", F.lag("close_price").over(within))
+    last_per_date = prepared.groupBy("date").agg(
+        F.max_by("close_price", F.struct("company", "ticker")).alias("_last")
+    )
+    # One row per trading day: the only globally ordered step, calendar-sized.
+    carried = last_per_date.select("date", F.lag("_last").over(Window.orderBy("date")).alias("_carry"))
+    return (
+        lagged.join(checked_broadcast(carried), "date", "left")
+        .withColumn("previous_close", F.coalesce("_prev", "_carry"))
+        .drop("_prev", "_carry")
+    )
 
-    All rows are put in one order (date, company, ticker) and each takes the
-    close of the row before it; only the very first row has none.  No task
-    holds a whole date: the rows are cut into ``ranges`` contiguous,
-    equally filled key ranges (a range partitioning samples the keys), the
-    range number of each row is fixed by storing the narrow keyed table,
-    rows lag within their range, and the first row of each range takes the
-    last close of the range before it from a table of one row per range.
-    """
-    spark = prepared.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+def _lag_within_ranges(prepared: DataFrame, ranges: int) -> DataFrame:
+    """Lag inside equally filled key ranges; each range's first row takes the previous range's last close."""
     order = [F.col(c) for c in GLOBAL_ORDER]
     keyed = prepared.select(*GLOBAL_ORDER, "close_price")
     ranged = keyed.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+    # Storing the keyed rows fixes each row's range number.
     stored, _ = store_table(ranged, "global_order")
     local = stored.withColumn(
         "_prev", F.lag("close_price").over(Window.partitionBy("_range").orderBy(*order))
@@ -245,21 +253,51 @@ def previous_close_global(prepared: DataFrame, ranges: int | None = None) -> Dat
     last = stored.groupBy("_range").agg(F.max_by("close_price", F.struct(*order)).alias("_last"))
     # At most `ranges` rows: the only globally ordered step.
     carried = last.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_carry"))
-    return local.join(F.broadcast(carried), "_range").select(
+    lag = local.join(F.broadcast(carried), "_range").select(
         "ticker", "date", F.coalesce("_prev", "_carry").alias("previous_close")
     )
+    return prepared.join(lag, ["ticker", "date"])
+
+
+def with_previous_close_global(
+    prepared: DataFrame, ranges: int | None = None, max_rows_per_date: int = MAX_ROWS_PER_DATE
+) -> DataFrame:
+    """``prepared`` with ``previous_close`` taken over the whole table.
+
+    All rows are put in one order (date, company, ticker) and each takes the
+    close of the row before it; only the very first row has none.  One
+    aggregate first finds the largest date.  While every date fits one task
+    (``max_rows_per_date``), rows lag within their date and each date's
+    first row takes the previous date's last close: a single shuffle.  A
+    larger date (a load of only a few days over a large universe) switches
+    to range partitioning: the keys are cut into ``ranges`` contiguous,
+    equally filled ranges, rows lag within their range, and each range's
+    first row takes the previous range's last close, so no task holds a
+    whole date.
+    """
+    largest = prepared.groupBy("date").count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_rows_per_date:
+        return _lag_within_dates(prepared)
+    spark = prepared.sparkSession
+    return _lag_within_ranges(prepared, ranges or int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def previous_close_global(prepared: DataFrame, ranges: int | None = None, max_rows_per_date: int = MAX_ROWS_PER_DATE) -> DataFrame:
+    """(ticker, date, previous_close) with the lag taken over the whole table."""
+    return with_previous_close_global(prepared, ranges, max_rows_per_date).select(
+        "ticker", "date", "previous_close"
+    )
 
 
 def enrich_global_lag(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """The metrics table with the lag taken over the whole table.
 
     The lag, and so the returns, gaps, volatility and cross-sectional
-    figures built on it, follow ``previous_close_global``; every other
+    figures built on it, follow ``with_previous_close_global``; every other
     metric is per ticker as in ``enrich``.  Volatility still covers the
     ticker's own last seven rows.
     """
-    prepared = prepare_bars(bars, symbols)
-    with_prev = prepared.join(previous_close_global(prepared), ["ticker", "date"])
+    with_prev = with_previous_close_global(prepare_bars(bars, symbols))
     metrics = relative_performance(sector_avg_return(series_metrics(with_prev)))
     return metrics.select(*METRIC_COLUMNS)
 

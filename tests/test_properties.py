@@ -75,12 +75,13 @@ def test_older_attempt_never_replaces_newer_bar(spark, small_dir):
     assert merged.count() >= len(base)
 
 
-def test_global_lag_does_not_depend_on_the_number_of_ranges(spark, small_dir):
+def test_global_lag_same_by_dates_and_by_any_number_of_ranges(spark, small_dir):
     from marketbars.operators.metrics import prepare_bars, previous_close_global
 
     t = LandedTables(spark, small_dir)
     prepared = prepare_bars(current_bars(t.bar_extracts, t.fetch_runs), t.symbols)
-    one = rows_of(previous_close_global(prepared, ranges=1))
-    assert one == rows_of(previous_close_global(prepared, ranges=5))
-    assert one == rows_of(previous_close_global(prepared, ranges=64))
-    assert sum(1 for r in one if r[2] is None) == 1
+    by_dates = rows_of(previous_close_global(prepared))
+    assert sum(1 for r in by_dates if r[2] is None) == 1
+    for ranges in (1, 5, 64):
+        # A limit of zero rows per date forces the range-partitioned path.
+        assert rows_of(previous_close_global(prepared, ranges=ranges, max_rows_per_date=0)) == by_dates
