@@ -166,7 +166,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     spokes = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("last") + 1).cast("int").alias("part"))
     own = parts.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0), "last")).alias("part"))
     texts = docs.select(F.col("doc_id").cast("long").alias("b"), "text")
-    wanted = texts.join(spokes.union(own), "b")
+    # Never broadcast the pairs: their number grows with the documents.
+    wanted = texts.join(spokes.union(own).hint("merge"), "b")
     links, _ = store_table(wanted.groupBy("a", "part").applyInArrow(_confirm, "a long, b long"), "links")
 
     groups = least_reachable(links)
