@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import bpe, inner_products, language_model, mixture, near_duplicates, secret_scan, spans, token_store, toxicity, vantage_tree
+from marketbars.llm import bpe, inner_products, language_model, mixture, near_duplicates, personal_data, secret_scan, spans, token_store, toxicity, vantage_tree
 from marketbars.sources.stored import store_table
 
 END_ID = 2
@@ -106,6 +106,15 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the fixed forms, a digest of their places, and all places."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", *(spans.count(F.col("base"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(spans.written(F.col("base")), 256).alias("base_sha256"), spans.written(F.concat("base", "more")).alias("spans"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from texts and labels outside fold 1 of 3 (``fold``), the held-out ones."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")

@@ -88,7 +88,8 @@ def mixing_plan(rows: DataFrame, n_rows: int, weights: tuple[float, ...] = (5, 2
     # No document of the range fits: the draw ends where the range begins.
     last = last.select("s", F.coalesce("last", F.struct((F.col("r") / ranges).alias("key"), F.lit(None).cast("long").alias("doc_id"))).alias("last"))
     joined = targets.join(last, F.col("source").eqNullSafe(F.col("s")), "left")
-    return joined.select("source", "source_size", "target", "epochs", "last")
+    # Stored, its size is known, and Spark can send it to the documents instead of moving them.
+    return store_table(joined.select("source", "source_size", "target", "epochs", "last"), "mixture-plan")[0]
 
 
 def draw(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -97,3 +98,13 @@ def draw(rows: DataFrame, plan: DataFrame) -> DataFrame:
     more = F.coalesce(F.struct("key", F.col("doc_id").cast("long").alias("doc_id")) <= F.col("last"), F.lit(False)).cast("int")
     joined = rows.drop("source_size", "target", "copies", "epochs", "last").join(plan, F.col("source").eqNullSafe(F.col("_source")))
     return joined.withColumn("copies", F.col("epochs") + more).drop("_source", "epochs", "last")
+
+
+def mix(docs: DataFrame, **shares) -> DataFrame:
+    """The documents of the mix: each row as many times as it is drawn, with the columns of ``docs``.
+
+    ``shares`` go to ``mixing_plan``.  Documents without words are drawn with their neighbours in the order of keys.
+    """
+    rows, n = store_table(measured(docs).select("doc_id", "source", "size", "key"), "mixture-sizes")
+    drawn = draw(measured(docs), mixing_plan(rows, n, **shares))
+    return drawn.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
