@@ -40,7 +40,7 @@ class Remembered:
     ``encode`` gives the tokens of each new piece as native unsigned 32-bit integers.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], most: int = 600_000):
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], most: int = 250_000):
         self._encode, self._most, self._known = encode, most, {}
 
     def __call__(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
