@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marketbars.llm.texts import PUNCTUATION, chunks, mix, text_bytes, word_hashes
 
 #: Texts of either kind that the fit uses at most.
-MOST_TOXIC, MOST_UNLABELLED = 4000, 8000
+MOST_TOXIC, MOST_UNLABELLED = 3000, 6000
 #: Distinct toxic texts that must have a feature, and how many standard errors its share in toxic texts must lie above that in the others.
 LEAST_TEXTS, LEAST_EXCESS = 5, 4.0
 #: Bytes of a word's beginning that count as a feature beside the word, for languages that build words.
@@ -30,15 +30,20 @@ BEGINNING = 6
 
 def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of each of its distinct words and word beginnings, by text and hash."""
-    words, counts = word_hashes(column, PUNCTUATION)
-    starts = mix(word_hashes(column, PUNCTUATION, BEGINNING)[0])
-    owner = np.tile(np.repeat(np.arange(len(counts)), counts), 2)
-    found = np.append(words, starts)
-    order = np.lexsort((found, owner))
-    owner, found = owner[order], found[order]
-    fresh = np.ones(len(owner), bool)
-    fresh[1:] = (owner[1:] != owner[:-1]) | (found[1:] != found[:-1])
-    return owner[fresh], found[fresh]
+    owners, hashes = [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
+    for first, last in chunks(text_bytes(column)[1]):
+        part = column.slice(first, last - first)
+        words, counts = word_hashes(part, PUNCTUATION)
+        starts = mix(word_hashes(part, PUNCTUATION, BEGINNING)[0])
+        owner = np.tile(np.repeat(np.arange(first, last, dtype=np.int32), counts), 2)
+        found = np.append(words, starts)
+        order = np.lexsort((found, owner))
+        owner, found = owner[order], found[order]
+        fresh = np.ones(len(owner), bool)
+        fresh[1:] = (owner[1:] != owner[:-1]) | (found[1:] != found[:-1])
+        owners.append(owner[fresh])
+        hashes.append(found[fresh])
+    return np.concatenate(owners), np.concatenate(hashes)
 
 
 @dataclass
