@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -56,16 +55,7 @@ def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None)
     as little-endian 32-bit integers; both include the end id 2 that follows every document.
     """
     files = token_store.write_tokens(table(spark, folder, "documents"), tokenizer_definition(tokenizer), END_ID)
-
-    def describe(batches):
-        for batch in batches:
-            tokens = [np.asarray(t.values, np.uint32) for t in batch["tokens"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["start"], pa.array(map(len, tokens), pa.int64()), pa.array([zlib.crc32(t.tobytes()) for t in tokens], pa.int64())],
-                names=["doc_id", "start", "n_tokens", "ids_crc32"],
-            )
-
-    return token_store.read_tokens(files).mapInArrow(describe, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return token_store.read_tokens(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,8 +166,9 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
 
 
 def read_tokens(files: DataFrame, wanted: set | None = None) -> DataFrame:
-    """Documents of the given files: ``doc_id``, ``start`` (tokens of all documents before) and ``tokens``.
+    """Documents of the given files: ``doc_id``, ``start`` (tokens of all documents before), ``n_tokens`` and ``ids``.
 
+    ``ids`` holds the token ids as little-endian unsigned 32-bit integers.
     With ``wanted``, a set of doc_ids, only the frames of these documents are unpacked.
     """
     def read(batches):
@@ -177,10 +178,10 @@ def read_tokens(files: DataFrame, wanted: set | None = None) -> DataFrame:
                 ids, lengths = shard.index["doc_id"].to_pylist(), shard.index["n_tokens"].to_numpy()
                 starts = start + np.cumsum(lengths) - lengths
                 chosen = [i for i, x in enumerate(ids) if wanted is None or x in wanted]
-                for k in range(0, len(chosen), 1000):
-                    part = chosen[k : k + 1000]
-                    tokens = pa.array([shard.tokens(i).astype(np.int32) for i in part], pa.list_(pa.int32()))
-                    yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i in part], pa.int64()), pa.array(starts[part]), tokens], names=["doc_id", "start", "tokens"])
+                for k in range(0, len(chosen), 500):
+                    part = chosen[k : k + 500]
+                    tokens = pa.array([shard.tokens(i).astype("<u4").tobytes() for i in part], pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i in part], pa.int64()), pa.array(starts[part]), pa.array(lengths[part]), tokens], names=["doc_id", "start", "n_tokens", "ids"])
 
     spread = files.select("shard", "path", "start").repartition(max(1, files.count()), "shard")
-    return spread.mapInArrow(read, "doc_id long, start long, tokens array<int>")
+    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
