@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marketbars.llm.vectors import Leaders, search_blocks, usable
 
 LEAF = 256
-FACTOR = 0.25
+FACTOR = 0.5
 
 
 def _distances(points: np.ndarray, other: np.ndarray) -> np.ndarray:
