@@ -17,9 +17,12 @@ _EIGHT_PLACES = DecimalType(28, 8)
 def r2(x: Column) -> Column:
     """Round half away from zero to two places, after rounding to eight.
 
-    NaN, infinities and magnitudes of 1e20 or more become NULL.
+    Finite values of 1e20 or more have no digits after the point and stay as
+    they are; NaN and infinities become NULL.
     """
-    return F.round(x.try_cast(_EIGHT_PLACES), 2).cast("double")
+    size = F.abs(x)
+    large = (size >= 1e20) & (size < float("inf"))
+    return F.when(large, x.cast("double")).otherwise(F.round(x.try_cast(_EIGHT_PLACES), 2).cast("double"))
 
 
 def pct(a: Column, b: Column) -> Column:

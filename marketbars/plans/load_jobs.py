@@ -179,12 +179,8 @@ def period_returns(spark: SparkSession, folder: str, period: str = "1y", as_of=N
     return per.withColumn("period_return", pct(F.col("last_close"), F.col("first_close")))
 
 
-# Load time used when stamping rows in the registered job, so reruns compare equal.
-FIXED_LOAD_TIME = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-
-
-def with_created_at(spark: SparkSession, folder: str, at: dt.datetime | None = FIXED_LOAD_TIME) -> DataFrame:
-    """The metrics table stamped with one load time."""
+def with_created_at(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> DataFrame:
+    """The metrics table stamped with one load time: ``at``, or the time of the call."""
     return R.with_created_at(enriched(spark, folder), at)
 
 
@@ -196,21 +192,21 @@ def _embedded_database() -> str:
 def write_jdbc(spark: SparkSession, folder: str, url: str | None = None, properties=None) -> DataFrame:
     """Append the metrics table over JDBC to a new target and read the table back."""
     url = url or _embedded_database()
-    jdbc.write_jdbc(enriched(spark, folder), url, "stock_etl", properties)
-    return jdbc.read_jdbc(spark, url, "stock_etl", properties=properties)
+    jdbc.write_jdbc(enriched(spark, folder), url, "daily_metrics", properties)
+    return jdbc.read_jdbc(spark, url, "daily_metrics", properties=properties)
 
 
 def read_jdbc(spark: SparkSession, folder: str, url: str | None = None, properties=None) -> DataFrame:
     """Store the metrics table over JDBC, then read it back in parallel date ranges."""
     url = url or _embedded_database()
-    jdbc.write_jdbc(enriched(spark, folder), url, "stock_etl", properties)
+    jdbc.write_jdbc(enriched(spark, folder), url, "daily_metrics", properties)
     lo, hi = jdbc.read_jdbc(
-        spark, url, None, query='SELECT MIN("date") AS lo, MAX("date") AS hi FROM stock_etl',
+        spark, url, None, query='SELECT MIN("date") AS lo, MAX("date") AS hi FROM daily_metrics',
         properties=properties,
     ).first()
     if lo is None:
-        return jdbc.read_jdbc(spark, url, "stock_etl", properties=properties)
+        return jdbc.read_jdbc(spark, url, "daily_metrics", properties=properties)
     return jdbc.read_jdbc(
-        spark, url, "stock_etl", properties=properties,
+        spark, url, "daily_metrics", properties=properties,
         partition_column="date", lower_bound=lo, upper_bound=hi, num_partitions=8,
     )

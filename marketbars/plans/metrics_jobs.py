@@ -120,10 +120,10 @@ def gap_pct(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def moving_average(spark: SparkSession, folder: str) -> DataFrame:
-    """Fourteen-row moving average of each ticker's close."""
-    return M.moving_average(valid_bars(spark, folder), 14).select(
-        "ticker", "date", "close_price", "mov_avg_14d"
+def moving_average(spark: SparkSession, folder: str, n: int = 14) -> DataFrame:
+    """``n``-row moving average of each ticker's close, fourteen rows by default."""
+    return M.moving_average(valid_bars(spark, folder), n).select(
+        "ticker", "date", "close_price", f"mov_avg_{n}d"
     )
 
 
@@ -134,17 +134,17 @@ def moving_average_7d(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def volatility(spark: SparkSession, folder: str) -> DataFrame:
-    """Seven-row sample standard deviation of the rounded daily returns."""
-    return M.volatility(valid_bars(spark, folder), 7).select(
-        "ticker", "date", "daily_return_pct", "volatility_7d"
+def volatility(spark: SparkSession, folder: str, n: int = 7) -> DataFrame:
+    """``n``-row sample standard deviation of the rounded daily returns, seven rows by default."""
+    return M.volatility(valid_bars(spark, folder), n).select(
+        "ticker", "date", "daily_return_pct", f"volatility_{n}d"
     )
 
 
-def average_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Seven-row average traded volume per ticker."""
-    return M.average_volume(valid_bars(spark, folder), 7).select(
-        "ticker", "date", "volume", "avg_volume_7d"
+def average_volume(spark: SparkSession, folder: str, n: int = 7) -> DataFrame:
+    """``n``-row average traded volume per ticker, seven rows by default."""
+    return M.average_volume(valid_bars(spark, folder), n).select(
+        "ticker", "date", "volume", f"avg_volume_{n}d"
     )
 
 

@@ -68,9 +68,9 @@ def unknown_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return Q.unknown_tickers(t.bar_extracts, t.fetch_runs, t.symbols)
 
 
-def calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs of missing weekdays in each ticker's current bars."""
-    return Q.calendar_gaps(load_current_bars(spark, folder))
+def calendar_gaps(spark: SparkSession, folder: str, min_missing: int = 3) -> DataFrame:
+    """Runs of more than ``min_missing`` missing weekdays in each ticker's current bars."""
+    return Q.calendar_gaps(load_current_bars(spark, folder), min_missing)
 
 
 def approx_top_tickers(spark: SparkSession, folder: str) -> DataFrame:

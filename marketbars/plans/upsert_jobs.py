@@ -75,7 +75,8 @@ def append_new_runs(
             .select("run_id", *METRIC_COLUMNS)
         )
         if path_exists(spark, target):
-            stored = read_parquet(spark, target).select("ticker", "date")
+            # A first append that failed can leave an empty folder, which has no schema of its own.
+            stored = read_parquet(spark, target, candidates.schema).select("ticker", "date")
             candidates = candidates.join(stored, ["ticker", "date"], "left_anti")
         append_parquet(candidates, target)
         ledger.commit(0, {"target": target}, "run", batch.withColumnRenamed("run_id", "id"))

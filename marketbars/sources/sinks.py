@@ -32,7 +32,7 @@ class JdbcSink:
     """Appends to, and reads back, a JDBC table (atomic appends)."""
 
     url: str
-    table: str = "stock_etl"
+    table: str = "daily_metrics"
     properties: dict = field(default_factory=dict, repr=False)
 
     def append(self, df: DataFrame) -> None:
