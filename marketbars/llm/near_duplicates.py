@@ -5,18 +5,21 @@ least of each bin is kept; an empty bin borrows from one that chance picks (opti
 densification), so that two sketches agree in a bin with the probability of the sets'
 similarity.  Bands of bins are bucket keys.
 
-Documents with equal sets are one from the start.  In each bucket the few documents with the
-most company are centres, and only pairs with a centre become candidates: the count of pairs
-grows with the size of a bucket, not with its square, and in buckets of a few documents no pair
-is left out.  Every candidate is then confirmed on the full sets, and links are followed to
-the smallest id of each group.
+Documents with equal sets are one from the start.  Each bucket first forms a star: its member with
+the most company is the centre, and every document is compared with the centre it shares most
+buckets with.  That joins groups of copies with as many pairs as documents.  Where a bucket then
+still holds several groups, its members outside the largest one are compared with all others in
+tiles: first by sketches, then, for documents that resemble another of their tile, by full sets.  A
+tile returns the links that join groups, not its pairs.  So no pair of a bucket is left out unless
+both documents are in one group already, every link is confirmed on the full sets, and links are
+followed to the smallest id of each group.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.texts import chunks, mix, run_hashes, text_bytes, word_hashes
@@ -25,8 +28,12 @@ from marketbars.sources.stored import store_table
 SHINGLE = 5
 BANDS, ROWS = 32, 4  # a pair with similarity 0.75 shares no band with a chance of 5 in a million
 BINS = BANDS * ROWS
-CENTRES = 8
 SIMILAR = 75  # per cent
+#: Bins in which two sketches must agree; similar sets agree in fewer once in ten million.
+LEAST_ALIKE = BINS * SIMILAR / 100 - 5.3 * (BINS * SIMILAR / 100 * (1 - SIMILAR / 100)) ** 0.5
+TILE = 512  # members of a bucket on either side of a tile
+SKETCHES, TEXTS = 8192, 512  # rows of small tiles that are compared in one call
+PLACES = 8192  # places that shingles are dealt to when shared ones are counted roughly
 SPOKES = 500  # pairs of one centre that are confirmed together
 
 
@@ -93,11 +100,76 @@ def _sketch(batches):
 
 
 def _alike(batches):
-    """Drop pairs whose sketches agree in so few bins that they cannot be similar, save once in ten million."""
-    least = BINS * SIMILAR / 100 - 5.3 * (BINS * SIMILAR / 100 * (1 - SIMILAR / 100)) ** 0.5
+    """Drop pairs whose sketches agree in too few bins."""
     for batch in batches:
         a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BINS) for c in ("sketch_a", "sketch_b"))
-        yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= least))
+        yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= LEAST_ALIKE))
+
+
+def _tiles(table: pa.Table):
+    """Rows of each tile in a table sorted by ``tile`` and ``asks``: first the documents asked, then those that ask."""
+    tiles, asks = table["tile"].to_numpy(), table["asks"].to_numpy().astype(bool)
+    bounds = np.flatnonzero(np.concatenate([[True], tiles[1:] != tiles[:-1], [True]]))
+    for first, last in zip(bounds[:-1], bounds[1:], strict=True):
+        middle = first + int(np.count_nonzero(~asks[first:last]))
+        yield np.arange(first, middle), np.arange(middle, last)
+
+
+def _may_link(table: pa.Table):
+    """A test of rows against one row: not in one group yet, and not asked by both sides."""
+    ids, groups, largest = (table[c].to_numpy() for c in ("id", "group", "largest"))
+    return lambda rows, one: (groups[rows] != groups[one]) & (largest[rows].astype(bool) | (ids[rows] > ids[one]))
+
+
+def _resembling(table: pa.Table) -> pa.Table:
+    """The rows that have a partner with an alike sketch in their tile."""
+    table = table.sort_by([("tile", "ascending"), ("asks", "ascending")])
+    may_link, sizes = _may_link(table), table["n"].to_numpy()
+    drawn = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, BINS)
+    keep = np.zeros(len(table), bool)
+    for asked, asking in _tiles(table):
+        for one in asking:
+            near = asked[may_link(asked, one)]
+            near = near[np.minimum(sizes[near], sizes[one]) * 100 >= np.maximum(sizes[near], sizes[one]) * SIMILAR]
+            near = near[np.count_nonzero(drawn[near] == drawn[one], axis=1) >= LEAST_ALIKE]
+            keep[near] = True
+            keep[one] |= len(near) > 0
+    return table.drop_columns(["sketch", "n", "call"]).filter(pa.array(keep))
+
+
+def _joining_links(table: pa.Table) -> pa.Table:
+    """Links between documents of each tile, as many as join their groups."""
+    table = table.sort_by([("tile", "ascending"), ("asks", "ascending")])
+    may_link, ids, groups = _may_link(table), table["id"].to_numpy(), table["group"].to_numpy()
+    hashes, sizes = shingle_sets(table["text"].combine_chunks())
+    ends = np.cumsum(sizes)
+    own = [hashes[end - size : end] for end, size in zip(ends, sizes, strict=True)]
+    joined: dict[int, int] = {}
+
+    def group(row):
+        at = groups[row]
+        while at in joined:
+            at = joined[at]
+        return at
+
+    links = []
+    for asked, asking in _tiles(table):
+        marks = np.zeros((len(asked) + len(asking), PLACES), np.float32)
+        for mark, row in zip(marks, [*asked, *asking], strict=True):
+            mark[(own[row] % np.uint64(PLACES)).astype(np.int64)] = 1
+        hidden = sizes[np.append(asked, asking)] - marks.sum(axis=1)  # shingles that fell on a place already taken
+        shared = marks[len(asked) :] @ marks[: len(asked)].T
+        for one, common, unseen in zip(asking, shared, hidden[len(asked) :], strict=True):
+            # No more shingles can be shared than places, and those hidden in either set.
+            most = common + np.minimum(hidden[: len(asked)], unseen)
+            for other in asked[((100 + SIMILAR) * most >= SIMILAR * (sizes[asked] + sizes[one])) & may_link(asked, one)]:
+                if group(one) != group(other):
+                    both = len(np.intersect1d(own[one], own[other], assume_unique=True))
+                    if 100 * both >= SIMILAR * (sizes[one] + sizes[other] - both):
+                        links.append((ids[one], ids[other]))
+                        joined[group(one)] = group(other)
+    pairs = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
 
 def _confirm(table: pa.Table) -> pa.Table:
@@ -132,6 +204,61 @@ def least_reachable(links: DataFrame) -> DataFrame:
         known = new.select("id", "least")
 
 
+def _star_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every document with the bucket centre that it shares most buckets with, if their sketches are alike."""
+    weights = members.groupBy("id").agg(F.sum("company").alias("weight"))
+    members = members.join(weights, "id")
+    centres = members.groupBy("key").agg(F.max(F.struct("weight", "id", "n")).alias("centre"))
+    pairs = members.join(centres, "key").where((F.col("id") != F.col("centre.id")) & _sizes_fit("n", "centre.n"))
+    pairs = pairs.groupBy(F.col("id").alias("b"), F.col("centre.id").alias("a")).agg(F.count(F.lit(1)).alias("buckets"))
+    pairs = pairs.groupBy("b").agg(F.max(F.struct("buckets", "a")).alias("best")).select("b", "best.a")
+    pairs = pairs.join(sets.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+    pairs = pairs.join(sets.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
+    return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike, "a long, b long")
+
+
+def _sizes_fit(one: str, other: str) -> Column:
+    """Whether sets of these sizes can be similar at all."""
+    return F.least(one, other) * 100 >= F.greatest(one, other) * SIMILAR
+
+
+def _links_between_groups(docs: DataFrame, members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links that join groups which share a bucket."""
+    sets = sets.join(groups, "id", "left").select("id", "sketch", F.coalesce("least", "id").alias("group"))
+    placed = members.select("key", "id", "n").join(sets.select("id", "group"), "id")
+    counts = placed.groupBy("key", "group").agg(F.count(F.lit(1)).alias("members"))
+    mixed = counts.groupBy("key").agg(F.max(F.struct("members", "group")).alias("top"), F.sum("members").alias("all"), F.count(F.lit(1)).alias("groups"))
+    asking, asked = (F.ceil(count / TILE).cast("int") for count in (F.col("all") - F.col("top.members"), F.col("all")))
+    mixed = mixed.where("groups > 1").select("key", F.col("top.group").alias("top"), asking.alias("asking"), asked.alias("asked"))
+    placed = placed.join(mixed, "key").withColumn("largest", F.col("group") == F.col("top"))
+    placed, rows = store_table(placed.join(sets.select("id", "sketch"), "id"), "mixed-buckets")
+
+    def side(rows: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
+        """Every row in one part of its side, once for each part of the other side."""
+        rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1))).withColumn("own", F.pmod(F.xxhash64("id"), F.col(own)))
+        row, column = ("own", "other") if asks else ("other", "own")
+        tile = F.xxhash64("key", F.col(row).cast("int"), F.col(column).cast("int"))
+        return rows.select(tile.alias("tile"), "id", "n", "group", "largest", F.lit(asks).alias("asks"), "sketch")
+
+    tiled = side(placed.where(~F.col("largest")), True, "asking", "asked").union(side(placed, False, "asked", "asking"))
+    tiled = tiled.withColumn("call", F.pmod("tile", F.lit(rows // SKETCHES + 1)))
+    columns = "tile long, id long, group long, largest boolean, asks boolean"
+    tiled, rows = store_table(tiled.groupBy("call").applyInArrow(_resembling, columns), "resembling")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(tiled.hint("merge"), "id")
+    return texts.groupBy(F.pmod("tile", F.lit(rows // TEXTS + 1)).alias("call")).applyInArrow(_joining_links, "a long, b long")
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those pairs whose full sets are similar."""
+    parts = pairs.groupBy("a").agg((F.count(F.lit(1)) / SPOKES).cast("int").alias("last"))
+    spokes = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("last") + 1).cast("int").alias("part"))
+    own = parts.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0), "last")).alias("part"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("b"), "text")
+    # Never broadcast the pairs: their number grows with the documents.
+    wanted = texts.join(spokes.union(own).hint("merge"), "b")
+    return wanted.groupBy("a", "part").applyInArrow(_confirm, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest doc_id reachable) for every row.
 
@@ -141,36 +268,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     sketches, _ = store_table(docs.select("doc_id", "text").mapInArrow(_sketch, SKETCH), "sketches")
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
-    one = usable.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"))
+    sets = usable.groupBy("same").agg(F.min_by(F.struct("n_shingles", "bands", "sketch"), "doc_id").alias("s"), F.min("doc_id").alias("id"))
+    sets, _ = store_table(sets.select("same", "id", F.col("s.n_shingles").alias("n"), "s.bands", "s.sketch"), "sets")
 
-    first = usable.groupBy("same").agg(F.min_by(F.struct("n_shingles", "bands", "sketch"), "doc_id").alias("s"), F.min("doc_id").alias("id"))
-    members = first.select("id", F.col("s.n_shingles").alias("n"), F.explode("s.bands").alias("key"))
+    members = sets.select("id", "n", F.explode("bands").alias("key"))
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
     members, _ = store_table(members.join(shared, "key"), "buckets")
-    company = members.groupBy("id").agg(F.sum("company").alias("all_company"))
-    ranked = Window.partitionBy("key").orderBy(F.desc("all_company"), "id")
-    centres = members.join(company, "id").withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= CENTRES)
-    centres = centres.select("key", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("all_company").alias("weight"))
-    size_fits = F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * SIMILAR
-    pairs = members.join(centres, "key").where((F.col("id") != F.col("a")) & size_fits)
-    # Two centres give a pair both ways; the one with more company stays the centre.
-    pairs = pairs.select("a", F.col("id").alias("b"), "weight").distinct()
-    pairs = pairs.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(F.max_by("a", F.struct("weight", "a")).alias("a"))
-    pairs = pairs.select("a", (F.col("low") + F.col("high") - F.col("a")).alias("b"))
-    drawn = first.select("id", F.col("s.sketch").alias("sketch"))
-    pairs = pairs.join(drawn.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-    pairs = pairs.join(drawn.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-    pairs, _ = store_table(pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike, "a long, b long"), "candidates")
+    stars, _ = store_table(_star_pairs(members, sets), "candidates")
+    links, _ = store_table(_confirmed(docs, stars), "links")
+    groups = least_reachable(links)
 
-    parts = pairs.groupBy("a").agg((F.count(F.lit(1)) / SPOKES).cast("int").alias("last"))
-    spokes = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("last") + 1).cast("int").alias("part"))
-    own = parts.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0), "last")).alias("part"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("b"), "text")
-    # Never broadcast the pairs: their number grows with the documents.
-    wanted = texts.join(spokes.union(own).hint("merge"), "b")
-    links, _ = store_table(wanted.groupBy("a", "part").applyInArrow(_confirm, "a long, b long"), "links")
+    more, n = store_table(_links_between_groups(docs, members, sets, groups), "links")
+    if n:
+        groups = least_reachable(links.union(more))
 
-    groups = least_reachable(links)
-    one = one.join(groups, "id", "left").select("same", F.coalesce("least", "id").alias("component"))
+    one = sets.join(groups, "id", "left").select("same", F.coalesce("least", "id").alias("component"))
     found = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).alias("same")).join(one, "same", "left")
     return found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
