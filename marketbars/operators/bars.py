@@ -61,7 +61,7 @@ def current_bars(bars: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def run_extracts(bars: DataFrame, runs: DataFrame, layout: str = "long") -> DataFrame:
+def run_extracts(bars: DataFrame, runs: DataFrame, layout: str | None = "long") -> DataFrame:
     """Each successful attempt's own extract, one bar per (run_id, ticker, date).
 
     Exact repeats count once; two rows for the same ticker and day (after

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators import quality as Q
+from marketbars.operators import history
 from marketbars.operators.bars import run_extracts
 from marketbars.plans.metrics_jobs import load_current_bars
 from marketbars.session import new_table_path
@@ -76,3 +77,14 @@ def calendar_gaps(spark: SparkSession, folder: str, min_missing: int = 3) -> Dat
 def approx_top_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """Tickers that dominate the landed extracts."""
     return Q.top_tickers(LandedTables(spark, folder).bar_extracts)
+
+
+def bar_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every restated version of each bar with the time it was valid."""
+    t = LandedTables(spark, folder)
+    return history.bar_versions(t.bar_extracts, t.fetch_runs)
+
+
+def split_adjustment_check(spark: SparkSession, folder: str, tolerance: float = 0.2) -> DataFrame:
+    """Traded bars whose price jump does not match the recorded split ratio."""
+    return history.split_adjustment_check(LandedTables(spark, folder).traded_bars, tolerance)

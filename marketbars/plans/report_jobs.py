@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions import pct
+from marketbars.operators import history
 from marketbars.operators.ranking import rank_descending, top_and_bottom_k
 from marketbars.plans.metrics_jobs import enriched, load_current_bars
 
@@ -167,3 +168,8 @@ def monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
         "ticker", "company", "month", "trading_days", "first_date", "last_date", "first_close",
         "last_close", "month_return",
     )
+
+
+def market_beta(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each ticker's daily return follows the average return of all tickers."""
+    return history.market_beta(enriched(spark, folder))

@@ -108,3 +108,6 @@ METRIC_COLUMNS = (
     "relative_performance",
     "cumulative_return",
 )
+
+#: Bars as traded on the day; later splits and dividends do not change them.
+TRADED_BARS = "ticker string, date date, " + ", ".join(f"{c} double" for c in VALUE_FIELDS)

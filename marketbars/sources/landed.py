@@ -4,6 +4,7 @@
 * ``bar_extracts``: bars of long-layout attempts, one row per ticker and day.
 * ``quotes_wide``: wide watchlist downloads, one row per day.
 * ``symbols``: the ticker dictionary.
+* ``traded_bars``: bars at the prices traded on the day, not adjusted.
 
 Each table is one Parquet file or folder under a common base path.
 """
@@ -51,7 +52,7 @@ def read_quotes_wide(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 
 @dataclass(frozen=True)
 class LandedTables:
-    """The four landed tables below one base path (``<base>/<name>.parquet``)."""
+    """The landed tables below one base path (``<base>/<name>.parquet``)."""
 
     spark: SparkSession
     base: str
@@ -75,6 +76,10 @@ class LandedTables:
     def quotes_wide(self) -> DataFrame:
         return read_quotes_wide(self.spark, self.path("quotes_wide"))
 
+    @property
+    def traded_bars(self) -> DataFrame:
+        return _read(self.spark, self.path("traded_bars"), S.TRADED_BARS)
+
 
 def conform_bars(df: DataFrame) -> DataFrame:
     """Typed raw bars: every NaN value becomes NULL, everything else is kept.
