@@ -25,7 +25,7 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
-_BYTE = r"0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+_BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 #: A word with a digit or an at sign, without the punctuation around it.
 IDENTIFIER = r"(?<![^\s(\"'])(?=[^\s0-9@]*+[0-9@])[\p{L}0-9+@](?:[^\s]*[\p{L}0-9])?"
