@@ -4,6 +4,8 @@ Three kinds have a fixed form.  The fourth, ``random``, is any other long string
 characters are spread like those of a generated key: a window slides over the string, the
 counts of its characters are updated for the one that enters and the one that leaves, and the
 highest Shannon entropy of a window is compared with the limit for the string's characters.
+Long parts between separators are compared by themselves too, so that ``id=`` before a key does
+not raise its limit.
 Everything is a Spark expression on one row; nothing is shuffled.
 """
 
@@ -21,15 +23,19 @@ KINDS = ("assign", "access", "hex", "random")
 
 WINDOW = 20
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-"
-#: A string that could be a random key: long, with a digit and letters of both cases.
-CANDIDATE = rf"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*+[0-9])(?=[a-z0-9+/=_-]*+[A-Z])(?=[A-Z0-9+/=_-]*+[a-z])[A-Za-z0-9+/=_-]{{{WINDOW},}}+"
-#: Bits for each character of a window, by the characters the string is made of.
-LIMITS = ((r"^[0-9A-Fa-f]+$", 2.9), (r"^[A-Za-z0-9]+$", 3.6), (r"", 3.8))
-#: Strings that look random but are no secrets: UUIDs, digests named as such, dated file and path names.
+#: A string that could be a random key, or hold one: long, with a digit and a letter.
+CANDIDATE = rf"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*+[0-9])(?=[0-9+/=_-]*+[A-Za-z])[A-Za-z0-9+/=_-]{{{WINDOW},}}+"
+#: The same between separators.
+PART = rf"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{{{WINDOW},}}+"
+#: Bits for each character of a window, by the characters the string is made of: about one random window in a hundred has less.
+LIMITS = ((r"^(?:0[xX])?[0-9A-Fa-f]+$", 2.9), (r"^(?:[A-Z0-9]+|[a-z0-9]+)$", 3.3), (r"^[A-Za-z0-9]+$", 3.6), (r"", 3.8))
+#: Strings that look random but are no secrets: UUIDs, digests named as such, dated file and path names, words and numbers in one case.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$",
     r"^(?:sha(?:1|256|384|512)|md5)[-=]",
-    r"^(?:[A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,8}$",
+    r"^(?:[A-Za-z]+[0-9]{0,4}[/_=-]+)++[A-Za-z]*[0-9]{0,8}$",
+    r"^[+/=_-]*+(?:(?:[a-z]++[0-9]{0,4}+|[0-9]{1,8}+[a-z]{0,2}+)(?:[+/=_-]++|$))++$",
+    r"^[+/=_-]*+(?:(?:[A-Z]++[0-9]{0,4}+|[0-9]{1,8}+[A-Z]{0,2}+)(?:[+/=_-]++|$))++$",
 )
 
 
@@ -52,14 +58,24 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.log2(F.lit(float(window))) - full / window
 
 
-def _random(value: Column) -> Column:
+def _unlike_words(value: Column) -> Column:
+    """Whether the entropy of a string reaches the limit for its characters, and it is not of an allowed form."""
     limit = F.lit(LIMITS[-1][1])
     for pattern, bits in reversed(LIMITS[:-1]):
         limit = F.when(value.rlike(pattern), bits).otherwise(limit)
+    return F.when(_allowed(value), False).otherwise(highest_entropy(value) >= limit)
+
+
+def _allowed(value: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed |= value.rlike(pattern)
-    return ~allowed & (highest_entropy(value) >= limit)
+    return allowed
+
+
+def _random(value: Column) -> Column:
+    parts = F.filter(S.matches(value, PART), lambda part: part != value)
+    return ~_allowed(value) & F.exists(F.concat(F.array(value), parts), _unlike_words)
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
