@@ -184,29 +184,25 @@ def with_created_at(spark: SparkSession, folder: str, at: dt.datetime | None = N
     return R.with_created_at(enriched(spark, folder), at)
 
 
-def _embedded_database() -> str:
+def embedded_database() -> str:
     """A fresh in-memory Derby database inside the Spark JVM (local sessions only)."""
     return f"jdbc:derby:memory:marketbars_{uuid.uuid4().hex};create=true"
 
 
-def write_jdbc(spark: SparkSession, folder: str, url: str | None = None, properties=None) -> DataFrame:
-    """Append the metrics table over JDBC to a new target and read the table back."""
-    url = url or _embedded_database()
+def write_jdbc(spark: SparkSession, folder: str, url: str | None = None, properties=None, ranges: int = 8) -> DataFrame:
+    """Append the metrics table over JDBC to a new target and read the table back in ``ranges`` date ranges."""
+    url = url or embedded_database()
     jdbc.write_jdbc(enriched(spark, folder), url, "daily_metrics", properties)
-    return jdbc.read_jdbc(spark, url, "daily_metrics", properties=properties)
+    return jdbc.read_in_ranges(spark, url, "daily_metrics", ranges=ranges, properties=properties)
 
 
-def read_jdbc(spark: SparkSession, folder: str, url: str | None = None, properties=None) -> DataFrame:
-    """Store the metrics table over JDBC, then read it back in parallel date ranges."""
-    url = url or _embedded_database()
-    jdbc.write_jdbc(enriched(spark, folder), url, "daily_metrics", properties)
-    lo, hi = jdbc.read_jdbc(
-        spark, url, None, query='SELECT MIN("date") AS lo, MAX("date") AS hi FROM daily_metrics',
-        properties=properties,
-    ).first()
-    if lo is None:
-        return jdbc.read_jdbc(spark, url, "daily_metrics", properties=properties)
-    return jdbc.read_jdbc(
-        spark, url, "daily_metrics", properties=properties,
-        partition_column="date", lower_bound=lo, upper_bound=hi, num_partitions=8,
-    )
+def read_jdbc(
+    spark: SparkSession, folder: str, url: str | None = None, properties=None, query: str | None = None, ranges: int = 8
+) -> DataFrame:
+    """Store the metrics table over JDBC, then read it back in parallel date ranges.
+
+    With ``query``, which reads the table ``daily_metrics``, the database runs it and its result is returned.
+    """
+    url = url or embedded_database()
+    written = write_jdbc(spark, folder, url, properties, ranges)
+    return written if query is None else jdbc.read_jdbc(spark, url, None, query, properties)

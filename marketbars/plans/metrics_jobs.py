@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.operators import adjustment
 from marketbars.operators import metrics as M
 from marketbars.operators.bars import current_bars as merge_current_bars
 from marketbars.operators.reshape import filter_valid as keep_valid
@@ -46,6 +47,11 @@ def current_bars(spark: SparkSession, folder: str) -> DataFrame:
     return load_current_bars(spark, folder)
 
 
+def adjust_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The traded bars adjusted for all later splits and dividends."""
+    return adjustment.adjust_history(LandedTables(spark, folder).traded_bars)
+
+
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics table over freshly stored current bars."""
     t = LandedTables(spark, folder)

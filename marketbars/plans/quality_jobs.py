@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbars.operators import quality as Q
 from marketbars.operators import history
 from marketbars.operators.bars import run_extracts
+from marketbars.operators.fetch_plan import fetch_plan as missing_spans
 from marketbars.plans.metrics_jobs import load_current_bars
 from marketbars.session import new_table_path
 from marketbars.sources.landed import LandedTables
@@ -88,3 +89,8 @@ def bar_versions(spark: SparkSession, folder: str) -> DataFrame:
 def split_adjustment_check(spark: SparkSession, folder: str, tolerance: float = 0.2) -> DataFrame:
     """Traded bars whose price jump does not match the recorded split ratio."""
     return history.split_adjustment_check(LandedTables(spark, folder).traded_bars, tolerance)
+
+
+def fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of trading days that each listed ticker still lacks."""
+    return missing_spans(load_current_bars(spark, folder), LandedTables(spark, folder).symbols)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions import pct
-from marketbars.operators import history
+from marketbars.operators import history, momentum
 from marketbars.operators.ranking import rank_descending, top_and_bottom_k
 from marketbars.plans.metrics_jobs import enriched, load_current_bars
 
@@ -173,3 +173,8 @@ def monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
 def market_beta(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each ticker's daily return follows the average return of all tickers."""
     return history.market_beta(enriched(spark, folder))
+
+
+def momentum_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Exponential averages, MACD with its signal and the relative strength index of every close."""
+    return momentum.momentum_indicators(enriched(spark, folder))

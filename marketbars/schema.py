@@ -109,5 +109,11 @@ METRIC_COLUMNS = (
     "cumulative_return",
 )
 
+# The documented database table: metrics by company, with the time of their load.
+_NOT_IN_DATABASE = ("ticker", "date", "company", "dividends", "stock_splits")
+DATABASE_TABLE = "date date, company string, {}, created_at timestamp".format(
+    ", ".join(f"{c} double" for c in METRIC_COLUMNS if c not in _NOT_IN_DATABASE)
+)
+
 #: Bars as traded on the day; later splits and dividends do not change them.
 TRADED_BARS = "ticker string, date date, " + ", ".join(f"{c} double" for c in VALUE_FIELDS)

@@ -1,11 +1,12 @@
 """JDBC round trips on an embedded in-memory database, and the empty-extract check."""
 
+import datetime as dt
 import uuid
 
 import pytest
 
 from marketbars.operators.summary import EmptyExtractError, attempt_row_counts, require_rows
-from marketbars.plans import metrics_jobs
+from marketbars.plans import database_load, load_jobs, metrics_jobs
 from marketbars.sources import jdbc
 
 
@@ -101,3 +102,60 @@ def test_replay_stops_on_an_empty_successful_extract(spark, small_dir, tmp_path)
     t.fetch_runs.unionByName(extra).write.parquet(str(folder / "fetch_runs.parquet"))
     with pytest.raises(EmptyExtractError, match="999"):
         replay_long_runs(spark, str(folder), str(tmp_path / "target"))
+
+
+def execute(spark, url, *statements):
+    connection = jdbc._connect(spark, url, {})
+    for statement in statements:
+        connection.createStatement().executeUpdate(statement)
+    connection.close()
+
+
+def test_daily_loads_into_a_table_with_its_own_column_order(spark):
+    """Two days of made-up rows; the table keeps dates as timestamps and has the company last."""
+    url = embedded_url()
+    execute(spark, url, 'CREATE TABLE figures ("created_at" TIMESTAMP, "close_price" DOUBLE, "date" TIMESTAMP, "company" VARCHAR(50))')
+    day = {n: dt.date(2025, 1, n) for n in range(1, 6)}
+    rows = [(day[2], "acme", day[1], 1.0), (day[2], "Acme", day[1], 2.0), (day[5], "acme", day[4], 3.0), (day[5], "acme", day[4], 3.0)]
+    runs = spark.createDataFrame(rows, "logical_date date, company string, date date, close_price double")
+    days = spark.createDataFrame([(day[5], 1), (day[2], 2), (day[3], 1)], "logical_date date, runs long")
+    got = database_load.load_days(runs, days, url, "figures", at=dt.datetime(2025, 2, 1)).orderBy("logical_date").collect()
+    assert [tuple(r) for r in got] == [
+        (day[2], 2, 2, 2, 2, day[1], day[1]),
+        (day[3], 1, 0, 2, 2, day[1], day[1]),
+        (day[5], 1, 2, 4, 2, day[1], day[4]),
+    ]
+    stored = jdbc.read_jdbc(spark, url, "figures").collect()
+    assert sorted((r.company, r.close_price, r.date.date()) for r in stored) == sorted((r[1], r[3], r[2]) for r in rows)
+    assert {r.created_at for r in stored} == {dt.datetime(2025, 2, 1)}
+
+
+def test_failed_load_ends_the_cycle(spark):
+    """The table takes companies of three letters at most, so the second load fails."""
+    url = embedded_url()
+    execute(spark, url, 'CREATE TABLE figures ("company" VARCHAR(3), "date" DATE)')
+    rows = [(dt.date(2025, 1, n), c, dt.date(2025, 1, 1)) for n, c in ((1, "abc"), (2, "abcd"), (3, "xyz"))]
+    runs = spark.createDataFrame(rows, "logical_date date, company string, date date")
+    days = runs.select("logical_date").withColumn("runs", runs["logical_date"].isNotNull().cast("long"))
+    with pytest.raises(Exception):
+        database_load.load_days(runs, days, url, "figures")
+    assert [r.company for r in jdbc.read_jdbc(spark, url, "figures").collect()] == ["abc"]
+
+
+def test_figures_of_an_empty_target(spark):
+    url = embedded_url()
+    database_load.create_target(spark, url)
+    assert len(jdbc.read_jdbc(spark, url).columns) == 20
+    assert list(database_load.table_figures(spark, url).values()) == [0, 0, None, None]
+    assert jdbc.read_in_ranges(spark, url, "daily_metrics").count() == 0
+
+
+def test_read_job_passes_a_query_to_the_database(spark, small_dir):
+    query = 'SELECT "company", COUNT(*) AS n FROM daily_metrics GROUP BY "company"'
+    got = {r[0]: r[1] for r in load_jobs.read_jdbc(spark, small_dir, query=query).collect()}
+    want = {r[0]: r[1] for r in metrics_jobs.enrich_bars(spark, small_dir).groupBy("company").count().collect()}
+    assert got == want
+
+
+def test_metrics_are_read_back_in_ranges(spark, small_dir):
+    assert load_jobs.write_jdbc(spark, small_dir, ranges=5).rdd.getNumPartitions() == 5
