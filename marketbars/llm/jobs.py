@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import bpe, inner_products, language_model, mixture, near_duplicates, personal_data, secret_scan, spans, token_store, toxicity, vantage_tree
+from marketbars.llm import alignment, bpe, filter_audit, inner_products, language_model, mixture, near_duplicates, personal_data, secret_scan, spans, token_store, toxicity, vantage_tree
 from marketbars.sources.stored import store_table
 
 END_ID = 2
@@ -134,3 +134,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product, found with vantage-point trees."""
     vectors = table(spark, folder, "embeddings")
     return vantage_tree.nearest_neighbours(vectors, _every_twentieth(vectors), NEIGHBOURS)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizer: str | None = None, pieces: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE tokenizer and of a sentencepiece model match in every document.
+
+    ``pieces`` is the path of the latter, by default ``piece_bpe_32k.model`` in the folder of TOKENIZER_DIR.
+    """
+    with open(pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return alignment.align_documents(table(spark, folder, "documents"), tokenizer_definition(tokenizer), model)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from every source, at each step of all 120 orders."""
+    return filter_audit.audit_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))

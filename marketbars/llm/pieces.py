@@ -103,9 +103,13 @@ def cut(data: np.ndarray, offsets: np.ndarray, special: tuple[bytes, ...] = ())
         begin[marks[fits] + 1 + len(ending)] = True
     for first, end in fixed:
         begin[first + 1 : end] = False
-    starts = at[begin[:n]]
+    return distinct_pieces(data, offsets, at[begin[:n]])
+
+
+def distinct_pieces(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> Pieces:
+    """The pieces of texts that begin at ``starts``; every text that is not empty begins one."""
     bounds = np.append(starts, len(data)).astype(np.int32)
-    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(raw)]).dictionary_encode()
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
     bounds, found = text_bytes(words.dictionary)[::-1]
     found, bounds = found.tobytes(), bounds.tolist()
     distinct = [found[i:j] for i, j in zip(bounds, bounds[1:], strict=False)]
