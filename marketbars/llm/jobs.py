@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import alignment, bpe, filter_audit, inner_products, language_model, mixture, near_duplicates, personal_data, secret_scan, spans, token_store, toxicity, vantage_tree
+from marketbars.llm import alignment, bpe, byte_merges, filter_audit, inner_products, language_model, mixture, near_duplicates, personal_data, secret_scan, spans, token_store, toxicity, vantage_tree
 from marketbars.sources.stored import store_table
 
 END_ID = 2
@@ -149,3 +149,18 @@ def tokenizer_alignment(spark: SparkSession, folder: str, tokenizer: str | None
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from every source, at each step of all 120 orders."""
     return filter_audit.audit_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def byte_merge_round_trip(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Encode every document by a file of token ranks and decode it again; digests of the ids and of the decoded bytes.
+
+    ``ranks`` is the file's path, by default ``byte_bpe_multi_50k.tiktoken`` in the folder of TOKENIZER_DIR.
+    """
+    codec = byte_merges.ByteMerges(byte_merges.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    encoded = byte_merges.encode_texts(table(spark, folder, "documents"), codec)
+    return encoded.select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(codec.decoded(F.col("tokens")), 256).alias("decoded_sha256"),
+    )
