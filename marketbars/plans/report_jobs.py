@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions import pct
-from marketbars.operators import history, momentum
+from marketbars.operators import as_known, bursts, correlation, history, momentum, returns
 from marketbars.operators.ranking import rank_descending, top_and_bottom_k
 from marketbars.plans.metrics_jobs import enriched, load_current_bars
+from marketbars.sources.landed import LandedTables
 
 
 def company_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,3 +179,29 @@ def market_beta(spark: SparkSession, folder: str) -> DataFrame:
 def momentum_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Exponential averages, MACD with its signal and the relative strength index of every close."""
     return momentum.momentum_indicators(enriched(spark, folder))
+
+
+def metrics_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's latest metrics as they stood at every month's end, beside what is known now."""
+    t = LandedTables(spark, folder)
+    return as_known.metrics_as_known(t.bar_extracts, t.fetch_runs, enriched(spark, folder))
+
+
+def market_return_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's daily returns of every ticker, sector and exchange and of the whole market."""
+    return returns.market_returns(enriched(spark, folder), LandedTables(spark, folder).symbols)
+
+
+def value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """What each ticker, and all pooled, lost on their worst days."""
+    return returns.value_at_risk(enriched(spark, folder))
+
+
+def delivery_bursts(spark: SparkSession, folder: str, gap: int = 30) -> DataFrame:
+    """Bursts in which bars landed, with their peak load; ``gap`` quiet minutes part them."""
+    return bursts.delivery_bursts(LandedTables(spark, folder).bar_extracts, gap)
+
+
+def correlated_tickers(spark: SparkSession, folder: str, k: int = 10, min_days: int = 60) -> DataFrame:
+    """The ``k`` tickers whose daily returns move most closely with each ticker's own."""
+    return correlation.correlated_tickers(enriched(spark, folder), k, min_days)
