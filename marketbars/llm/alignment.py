@@ -5,7 +5,7 @@ start, a group of them ends where the next start reaches the largest end so far;
 tokenizers have a token boundary.  Within a group, two tokens are linked if they overlap.
 
 A corpus-wide count of each linked pair of ids then tells usual links from chance ones.  A *block* is
-a few megabytes of texts with one list of its distinct pairs; only these lists meet the counts, not
+a megabyte of texts with one list of its distinct pairs; only these lists meet the counts, not
 every link, so frequent pairs make no hot keys.
 """
 
@@ -29,13 +29,16 @@ from marketbars.llm.texts import chunks, text_bytes
 from marketbars.sources.stored import store_table
 
 
+BLOCK_BYTES = 1 << 20  # of texts aligned at once
+
+
 class _Side:
     """One tokenizer: cuts texts into pieces, encodes each distinct piece, and knows every token's bytes."""
 
     def __init__(self, content: list[bytes]):
         self.lengths = np.array([len(c) for c in content])
         self._content = content
-        self._remembered = Remembered(self._checked)
+        self._remembered = Remembered(self._checked, 150_000)
         self.written = {end: np.array([b"%d%s" % (i, end) for i in range(len(content))], object) for end in (b",", b"|", b";")}
 
     def _cut(self, data: np.ndarray, offsets: np.ndarray) -> Pieces:
@@ -192,7 +195,7 @@ def aligned_blocks(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             data, offsets = text_bytes(batch["spaced"])
-            for first, last in chunks(offsets):
+            for first, last in chunks(offsets, BLOCK_BYTES):
                 found = align(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], *sides)
                 pairs, links, times = np.unique(found["pairs"], return_inverse=True, return_counts=True)
                 order = np.argsort(-times, kind="stable")
