@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from marketbars.llm.pieces import Pieces, cut
 from marketbars.llm.texts import chunks, text_bytes
 
-_KEPT = 2_000_000  # distinct words that a task numbers before it starts anew
+_KEPT = 1_000_000  # distinct words that a task numbers before it starts anew
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -86,7 +86,7 @@ class ByteMerges:
 
         def step(state: Column, _: Column) -> Column:
             tokens = state["tokens"]
-            pairs = _let(F.split(tokens, ""), lambda own: F.zip_with(F.slice(own, 1, F.size(own) - 1), F.slice(own, 2, F.size(own)), lambda a, b: F.concat(a, b)))
+            pairs = _let(F.split(tokens, ""), lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), lambda a, b: F.concat(a, b)))
             further = _let(pairs, lambda p: _let(F.transform(p, self._joined), lambda found: merged(tokens, p, found)))
             return F.when(state["done"] | (F.length(tokens) < 2), state).otherwise(further)
 
@@ -107,9 +107,9 @@ def _codes(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut_texts(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """The documents of each few megabytes of text, and their words."""
+    """The documents of each megabyte of text, and their words."""
     data, offsets = text_bytes(batch["text"])
-    for first, last in chunks(offsets):
+    for first, last in chunks(offsets, 1 << 20):
         yield batch["doc_id"].slice(first, last - first), cut(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
 
 
@@ -135,7 +135,7 @@ def frequent_words(docs: DataFrame, codec: ByteMerges, most: int, one_of: int) -
     return found["word"].combine_chunks(), found["tokens"].combine_chunks()
 
 
-def encode_texts(docs: DataFrame, codec: ByteMerges, remembered: int = 500_000, one_of: int = 16) -> DataFrame:
+def encode_texts(docs: DataFrame, codec: ByteMerges, remembered: int = 300_000, one_of: int = 16) -> DataFrame:
     """(doc_id, ``tokens array<int>``): the tokens of every whole ``text``, encoded word by word.
 
     Special strings are plain text.  A null or empty text has no tokens; repeated rows are encoded
@@ -146,7 +146,8 @@ def encode_texts(docs: DataFrame, codec: ByteMerges, remembered: int = 500_000,
     tokens, so these two numbers change only the time that it takes.  A word of many thousand bytes
     takes time by its length times the number of different merges in it.
     """
-    known = docs.sparkSession.sparkContext.broadcast(tuple(a.to_pylist() for a in frequent_words(docs, codec, remembered, one_of)))
+    send = docs.sparkSession.sparkContext.broadcast
+    known, known_tokens = (send(a.to_pylist()) for a in frequent_words(docs, codec, remembered, one_of))
 
     def numbered(batches):
         numbers: dict[bytes, int] = {}
@@ -154,7 +155,7 @@ def encode_texts(docs: DataFrame, codec: ByteMerges, remembered: int = 500_000,
             for doc_ids, pieces in _cut_texts(batch):
                 anew = not numbers or len(numbers) > _KEPT
                 if anew:
-                    numbers = {word: i for i, word in enumerate(known.value[0])}
+                    numbers = {word: i for i, word in enumerate(known.value)}
                 fresh = [word for word in pieces.distinct if word not in numbers]
                 numbers.update(zip(fresh, range(len(numbers), len(numbers) + len(fresh)), strict=True))
                 own = np.fromiter(map(numbers.__getitem__, pieces.distinct), np.int32, len(pieces.distinct))
@@ -166,7 +167,7 @@ def encode_texts(docs: DataFrame, codec: ByteMerges, remembered: int = 500_000,
             for row in range(batch.num_rows):
                 doc_ids, counts, places, words = (batch[name][row].values for name in ("doc_id", "counts", "places", "words"))
                 if batch["anew"][row].as_py():
-                    ids, lengths = _codes(pa.array(known.value[1], pa.string()))
+                    ids, lengths = _codes(pa.array(known_tokens.value, pa.string()))
                 more, more_lengths = _codes(words)
                 ids, lengths = np.append(ids, more), np.append(lengths, more_lengths)
                 tokens, sizes = Pieces([], places.to_numpy(), counts.to_numpy()).join(ids, lengths)
