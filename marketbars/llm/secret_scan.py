@@ -41,9 +41,12 @@ ALLOWED = (
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits for each character, of any ``window`` characters of ``value``."""
-    places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    place = lambda c: F.instr(F.lit(ALPHABET), c)
+    entering = F.transform(F.split(value, ""), lambda c, i: F.struct((i + 1).alias("i"), place(c).alias("new")))
+    leaving = F.concat(F.array_repeat(F.lit(-1), window), F.transform(F.split(value, ""), place))
     term = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
-    steps = F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.struct(i.alias("i"), F.get(places, i - 1).alias("new"), F.when(i > window, F.get(places, i - 1 - window)).otherwise(-1).alias("old")))
+    # Each list is made once for the whole string; a look-up in it for every character would make it anew each time.
+    steps = F.zip_with(entering, F.slice(leaving, F.lit(1), F.length(value)), lambda c, old: F.struct(c["i"].alias("i"), c["new"].alias("new"), old.alias("old")))
     start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
 
     def slide(done: Column, step: Column) -> Column:
