@@ -8,7 +8,8 @@ from marketbars.operators import quality as Q
 from marketbars.operators import history
 from marketbars.operators.bars import run_extracts
 from marketbars.operators.fetch_plan import fetch_plan as missing_spans
-from marketbars.plans.metrics_jobs import load_current_bars
+from marketbars.operators.reconcile import reconcile_prices
+from marketbars.plans.metrics_jobs import adjust_history, load_current_bars
 from marketbars.session import new_table_path
 from marketbars.sources.landed import LandedTables
 from marketbars.sources.stored import append_parquet, read_parquet
@@ -94,3 +95,8 @@ def split_adjustment_check(spark: SparkSession, folder: str, tolerance: float =
 def fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of trading days that each listed ticker still lacks."""
     return missing_spans(load_current_bars(spark, folder), LandedTables(spark, folder).symbols)
+
+
+def reconcile_price_sources(spark: SparkSession, folder: str, limit: float = 2.0) -> DataFrame:
+    """Days that only the vendor's bars or only the traded-price file has, and days on which their returns disagree."""
+    return reconcile_prices(load_current_bars(spark, folder), adjust_history(spark, folder), limit)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions import pct
-from marketbars.operators import as_known, bursts, correlation, history, momentum, returns
+from marketbars.operators import as_known, backtest, bursts, correlation, history, momentum, returns
+from marketbars.operators.metrics import moving_average
 from marketbars.operators.ranking import rank_descending, top_and_bottom_k
 from marketbars.plans.metrics_jobs import enriched, load_current_bars
 from marketbars.sources.landed import LandedTables
@@ -205,3 +206,8 @@ def delivery_bursts(spark: SparkSession, folder: str, gap: int = 30) -> DataFram
 def correlated_tickers(spark: SparkSession, folder: str, k: int = 10, min_days: int = 60) -> DataFrame:
     """The ``k`` tickers whose daily returns move most closely with each ticker's own."""
     return correlation.correlated_tickers(enriched(spark, folder), k, min_days)
+
+
+def crossover_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade of the rule that holds a ticker while its seven-row average close is above its fourteen-row one."""
+    return backtest.crossover_trades(moving_average(enriched(spark, folder), 7))

@@ -105,12 +105,13 @@ def scan_quotes(
     """Landed bars of the requested tickers, of any attempt, repeats kept.
 
     Both the request and the stored ticker are compared trimmed and
-    upper-cased, and the ticker comes back in that form.  The predicate sits
-    directly on the scan, so rows of other tickers are dropped inside the scan
-    stage before anything is shuffled.
+    upper-cased, and the ticker comes back in that form.  Parquet keeps
+    statistics of the stored spellings only, so a first pass over the ticker
+    column finds how the requested tickers are spelt; the filter on these
+    spellings is then pushed into the scan, which skips row groups without them.
     """
     wanted = sorted({t.strip().upper() for t in tickers})
     bars = read_bar_extracts(spark, path, fmt)
-    return bars.where(normalize_ticker(F.col("ticker")).isin(wanted)).withColumn(
-        "ticker", normalize_ticker(F.col("ticker"))
-    )
+    ticker = normalize_ticker(F.col("ticker"))
+    spellings = [r.ticker for r in bars.where(ticker.isin(wanted)).select("ticker").distinct().collect()]
+    return bars.where(F.col("ticker").isin(spellings)).withColumn("ticker", ticker)
