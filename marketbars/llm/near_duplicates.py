@@ -10,9 +10,14 @@ the most company is the centre, and every document is compared with the centre i
 buckets with.  That joins groups of copies with as many pairs as documents.  Where a bucket then
 still holds several groups, its members outside the largest one are compared with all others in
 tiles: first by sketches, then, for documents that resemble another of their tile, by full sets.  A
-tile returns the links that join groups, not its pairs.  So no pair of a bucket is left out unless
-both documents are in one group already, every link is confirmed on the full sets, and links are
-followed to the smallest id of each group.
+tile returns the links that join groups, not its pairs.
+
+A passage that many different documents share fills buckets with members that are not alike.  The
+members of such crowded buckets are dealt anew, by their rarest shingles: of two similar sets, the
+rarest quarters have a shingle in common, while a shared passage is among the frequent ones.
+
+So no pair of a bucket is left out unless both documents are in one group already, every link is
+confirmed on the full sets, and links are followed to the smallest id of each group.
 """
 
 from __future__ import annotations
@@ -33,6 +38,8 @@ SIMILAR = 75  # per cent
 LEAST_ALIKE = BINS * SIMILAR / 100 - 5.3 * (BINS * SIMILAR / 100 * (1 - SIMILAR / 100)) ** 0.5
 TILE = 512  # members of a bucket on either side of a tile
 SKETCHES, TEXTS = 8192, 512  # rows of small tiles that are compared in one call
+CROWD = TILE  # members outside the largest group from which on a bucket is dealt anew
+CELLS = 1 << 22  # cells in which shingles are counted to tell rare from frequent ones
 PLACES = 8192  # places that shingles are dealt to when shared ones are counted roughly
 SPOKES = 500  # pairs of one centre that are confirmed together
 
@@ -222,16 +229,90 @@ def _sizes_fit(one: str, other: str) -> Column:
     return F.least(one, other) * 100 >= F.greatest(one, other) * SIMILAR
 
 
+def _shingle_cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(CELLS - 1)).astype(np.int64)
+
+
+def _count_cells(batches):
+    """How many shingles of the texts fall into each cell."""
+    counts = np.zeros(CELLS, np.int64)
+    for batch in batches:
+        for first, last in chunks(text_bytes(batch["text"])[1]):
+            np.add.at(counts, _shingle_cells(shingle_sets(batch["text"].slice(first, last - first))[0]), 1)
+    used = np.flatnonzero(counts)
+    for first in range(0, len(used), 1 << 16):
+        part = used[first : first + (1 << 16)]
+        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], names=["cell", "seen"])
+
+
+def rarest_shingles(column: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every text, so many of its rarest shingles that two similar sets have one in common.
+
+    ``levels`` has the frequency of each cell.  Returns the text and the hash of each shingle, and the set size of each text.
+    """
+    hashes, sizes = shingle_sets(column)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((hashes, levels[_shingle_cells(hashes)], owner))
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    # Similar sets share at least SIMILAR per cent of either, so one of the shingles up to here is shared.
+    rare = place <= (sizes - (sizes * SIMILAR + 99) // 100)[owner]
+    return owner[rare], hashes[order][rare], sizes
+
+
+def _dealt_by_rarest(docs: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``key``, ``id`` and ``n`` for the rarest shingles of the documents whose ``id`` is in ``crowded``."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(crowded.hint("merge"), "id", "left_semi")
+    cells = texts.select("text").mapInArrow(_count_cells, "cell int, seen long").groupBy("cell").agg(F.sum("seen").alias("seen"))
+    # At most CELLS rows of five bytes, however many documents there are.
+    cells = cells.select("cell", F.floor(4 * F.log2("seen")).cast("short").alias("level")).toArrow()
+    levels = np.zeros(CELLS, np.uint8)
+    levels[cells["cell"].to_numpy()] = cells["level"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
+
+    def deal(batches):
+        for batch in batches:
+            for first, last in chunks(text_bytes(batch["text"])[1]):
+                owner, keys, sizes = rarest_shingles(batch["text"].slice(first, last - first), shared.value)
+                ids = batch["id"].slice(first, last - first).to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[owner]), pa.array(sizes[owner], pa.int64())], names=["key", "id", "n"])
+
+    return texts.mapInArrow(deal, "key long, id long, n long")
+
+
+def _mixed_buckets(placed: DataFrame) -> DataFrame:
+    """Buckets with members of several groups: ``key``, the largest group as ``top``, members of it and of ``all``.
+
+    Of buckets with the same members, only one is returned.
+    """
+    same = F.xxhash64("id")
+    halves = F.sum(same.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"), F.sum(F.shiftrightunsigned(same, 32)).alias("high")
+    counts = placed.groupBy("key", "group").agg(F.count(F.lit(1)).alias("members"), *halves)
+    buckets = counts.groupBy("key").agg(
+        F.max(F.struct("members", "group")).alias("top"), F.sum("members").alias("all"), F.count(F.lit(1)).alias("groups"), F.sum("low").alias("low"), F.sum("high").alias("high")
+    )
+    one = buckets.where("groups > 1").groupBy("all", "low", "high").agg(F.min(F.struct("key", "top")).alias("b"))
+    return one.select("b.key", F.col("b.top.group").alias("top"), F.col("b.top.members").alias("largest"), "all")
+
+
 def _links_between_groups(docs: DataFrame, members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Links that join groups which share a bucket."""
     sets = sets.join(groups, "id", "left").select("id", "sketch", F.coalesce("least", "id").alias("group"))
     placed = members.select("key", "id", "n").join(sets.select("id", "group"), "id")
-    counts = placed.groupBy("key", "group").agg(F.count(F.lit(1)).alias("members"))
-    mixed = counts.groupBy("key").agg(F.max(F.struct("members", "group")).alias("top"), F.sum("members").alias("all"), F.count(F.lit(1)).alias("groups"))
-    asking, asked = (F.ceil(count / TILE).cast("int") for count in (F.col("all") - F.col("top.members"), F.col("all")))
-    mixed = mixed.where("groups > 1").select("key", F.col("top.group").alias("top"), asking.alias("asking"), asked.alias("asked"))
-    placed = placed.join(mixed, "key").withColumn("largest", F.col("group") == F.col("top"))
-    placed, rows = store_table(placed.join(sets.select("id", "sketch"), "id"), "mixed-buckets")
+    mixed, _ = store_table(_mixed_buckets(placed), "mixed-buckets")
+    is_crowded = F.col("all") - F.col("largest") > CROWD
+    crowded = placed.join(mixed.where(is_crowded).select("key"), "key", "left_semi").select("id").distinct()
+    crowded, n = store_table(crowded, "crowded")
+    if n:
+        dealt, _ = store_table(_dealt_by_rarest(docs, crowded).join(sets.select("id", "group"), "id").select("key", "id", "n", "group"), "rarest-shingles")
+        mixed, _ = store_table(mixed.where(~is_crowded).union(_mixed_buckets(dealt)), "mixed-buckets")
+        placed = placed.select("key", "id", "n", "group").union(dealt)
+
+    asking, asked = (F.ceil(count / TILE).cast("int") for count in (F.col("all") - F.col("largest"), F.col("all")))
+    mixed = mixed.withColumns({"asking": asking, "asked": asked})
+    # Every member is asked by each part of the other side, and those outside the largest group ask each part.
+    tiled_rows = mixed.agg(F.sum(F.col("all") * F.col("asking") + (F.col("all") - F.col("largest")) * F.col("asked"))).first()[0] or 0
+    placed = placed.join(mixed.select("key", "top", "asking", "asked"), "key").withColumn("largest", F.col("group") == F.col("top"))
+    placed, _ = store_table(placed.join(sets.select("id", "sketch"), "id"), "placed")
 
     def side(rows: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
         """Every row in one part of its side, once for each part of the other side."""
@@ -241,7 +322,7 @@ def _links_between_groups(docs: DataFrame, members: DataFrame, sets: DataFrame,
         return rows.select(tile.alias("tile"), "id", "n", "group", "largest", F.lit(asks).alias("asks"), "sketch")
 
     tiled = side(placed.where(~F.col("largest")), True, "asking", "asked").union(side(placed, False, "asked", "asking"))
-    tiled = tiled.withColumn("call", F.pmod("tile", F.lit(rows // SKETCHES + 1)))
+    tiled = tiled.withColumn("call", F.pmod("tile", F.lit(tiled_rows // SKETCHES + 1)))
     columns = "tile long, id long, group long, largest boolean, asks boolean"
     tiled, rows = store_table(tiled.groupBy("call").applyInArrow(_resembling, columns), "resembling")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(tiled.hint("merge"), "id")
