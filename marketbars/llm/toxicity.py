@@ -5,8 +5,9 @@ known, the risk on negatives is the risk on unlabelled texts less that share of
 ones.  A flexible model can drive this difference below zero, which means overfitting; the
 learner then steps back on that part (non-negative positive-unlabelled learning).
 
-The model is linear in the words and word beginnings that a text has, by 64-bit hash.  It is fitted on a sample of
-bounded size; scoring runs over all texts.
+The model is linear in the words and word beginnings that a text has, by 64-bit hash.  It is fitted on a sample with
+a bounded number of texts.  Tasks extract and select the features, so that the fit gets no text, only
+which selected features each has.  Scoring runs over all texts.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.texts import PUNCTUATION, chunks, mix, text_bytes, word_hashes
+from marketbars.sources.stored import store_table
 
-#: Texts of either kind that the fit uses at most.
-MOST_TOXIC, MOST_UNLABELLED = 3000, 6000
 #: Distinct toxic texts that must have a feature, and how many standard errors its share in toxic texts must lie above that in the others.
 LEAST_TEXTS, LEAST_EXCESS = 5, 4.0
 #: Bytes of a word's beginning that count as a feature beside the word, for languages that build words.
@@ -72,24 +72,51 @@ class ToxicityModel:
         return np.concatenate(out)
 
 
-def fit_positive_unlabelled(toxic: pa.Array, unlabelled: pa.Array, prior: float, steps: int = 1000, rate: float = 0.1) -> ToxicityModel:
-    """Fit by Adam on the non-negative risk with the sigmoid loss; without toxic texts every score is 0 or near.
+def _list_features(batches):
+    """The sorted distinct features of every text."""
+    for batch in batches:
+        owner, found = _features(batch["text"])
+        bounds = np.searchsorted(owner, np.arange(len(batch) + 1)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(found.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch["key"], batch["toxic"], lists], names=["key", "toxic", "features"])
 
-    ``prior`` is the share of toxic texts among the unlabelled.
-    """
-    if not len(toxic) or not len(unlabelled):
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -10.0)
-    toxic, unlabelled = toxic.unique(), unlabelled.unique()  # copies would pass for support
-    sets = [_features(toxic), _features(unlabelled)]
-    words, on_toxic = np.unique(sets[0][1], return_counts=True)
-    place = np.searchsorted(words, sets[1][1])
-    on_all = np.bincount(place[np.append(words, 0)[place] == sets[1][1]], minlength=len(words))
-    share, usual = on_toxic / len(toxic), (on_all + 1) / (len(unlabelled) + 1)
-    words = words[(on_toxic >= LEAST_TEXTS) & (share - usual > LEAST_EXCESS * np.sqrt(usual / len(toxic)))]
+
+def _telling_features(sample: DataFrame, n_toxic: int, n_unlabelled: int) -> np.ndarray:
+    """Sorted hashes of the features that are clearly more frequent in toxic texts."""
+    counts = sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+    counts = counts.agg(F.count_if("toxic").alias("on_toxic"), F.count_if(~F.col("toxic")).alias("on_all"))
+    usual = (F.col("on_all") + 1) / (n_unlabelled + 1)
+    telling = (F.col("on_toxic") >= LEAST_TEXTS) & (F.col("on_toxic") / n_toxic - usual > LEAST_EXCESS * F.sqrt(usual / n_toxic))
+    return np.sort(counts.where(telling).select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
+
+
+def _known_features(sample: DataFrame, words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """For unlabelled and for toxic texts: the text and the place in ``words`` of each feature, and the number of texts."""
+
+    def places(batches):
+        for batch in batches:
+            features = batch["features"]
+            found = features.flatten().to_numpy().view(np.uint64)
+            known = np.isin(found, words)
+            bounds = np.append(0, np.cumsum(known))[np.append(0, np.cumsum(features.value_lengths().to_numpy()))].astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.searchsorted(words, found[known]).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["toxic"], lists], names=["key", "toxic", "places"])
+
+    rows = sample.mapInArrow(places, "key long, toxic boolean, places array<int>").toArrow().sort_by("key")  # so that reruns add up in one order
     parts = []
-    for (owner, found), n in zip(sets, map(len, (toxic, unlabelled)), strict=True):
-        known = np.isin(found, words)
-        parts.append((owner[known], np.searchsorted(words, found[known]), n))
+    for toxic in (False, True):
+        lists = rows.filter(pa.array(rows["toxic"].to_numpy() == toxic))["places"].combine_chunks()
+        parts.append((np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy(), len(lists)))
+    return parts
+
+
+def fit_positive_unlabelled(words: np.ndarray, unlabelled: tuple, toxic: tuple, prior: float, steps: int = 1000, rate: float = 0.1) -> ToxicityModel:
+    """Fit by Adam on the non-negative risk with the sigmoid loss.
+
+    ``words`` are the features' hashes.  ``unlabelled`` and ``toxic`` each have the text and the place in ``words`` of
+    every feature, and the number of texts.  ``prior`` is the share of toxic texts among the unlabelled.
+    """
+    parts = [toxic, unlabelled]
     theta = np.append(np.zeros(len(words)), -1.0)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
 
@@ -113,21 +140,28 @@ def fit_positive_unlabelled(toxic: pa.Array, unlabelled: pa.Array, prior: float,
     return ToxicityModel(words, theta[:-1], float(theta[-1]))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 5) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 4000, most_unlabelled: int = 8000, seed: int = 5) -> ToxicityModel:
     """Fit on the texts of ``docs``; ``labels`` (doc_id, toxic) confirms some as toxic.
 
-    The toxic share comes from the labels.  Of either kind the fit takes the first texts by a hash of
-    doc_id, ``MOST_TOXIC`` and ``MOST_UNLABELLED``.  Labels that are null, or without a text, do not count;
-    if labels of one doc_id differ, toxic wins.
+    The toxic share comes from all labels.  Of either kind the fit takes the first texts by a hash of
+    doc_id, ``most_toxic`` and ``most_unlabelled``; equal texts of a kind count once.  Very long texts count whole.
+    Labels that are null, or without a text, do not count; if labels of one doc_id differ, toxic wins.
+    Without toxic texts, as in empty tables, every score is near 0.
     """
     labels = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where("toxic is not null")
     n, toxic = labels.agg(F.count(F.lit(1)), F.sum((F.col("toxic") == 1).cast("int"))).first()
     chance = F.xxhash64("doc_id", F.lit(seed))
     texts = docs.select("doc_id", "text").where("text is not null")
-    confirmed = texts.join(labels.where("toxic = 1").select("doc_id").orderBy(chance).limit(MOST_TOXIC), "doc_id", "left_semi")
-    drawn = docs.select("doc_id").where("text is not null").orderBy(chance).limit(MOST_UNLABELLED)
-    both = (x.select("text").toArrow()["text"].combine_chunks() for x in (confirmed, texts.join(drawn, "doc_id", "left_semi")))
-    return fit_positive_unlabelled(*both, prior=(toxic or 0) / max(n, 1))
+    confirmed = labels.where("toxic = 1").select("doc_id").orderBy(chance).limit(most_toxic)
+    drawn = docs.select("doc_id").where("text is not null").orderBy(chance).limit(most_unlabelled)
+    kinds = [texts.join(ids, "doc_id", "left_semi").select(F.xxhash64("text").alias("key"), F.lit(kind).alias("toxic"), "text") for ids, kind in ((confirmed, True), (drawn, False))]
+    listed = kinds[0].union(kinds[1]).mapInArrow(_list_features, "key long, toxic boolean, features array<long>")
+    sample, _ = store_table(listed.dropDuplicates(["key", "toxic"]), "toxicity-sample")  # copies would pass for support
+    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -10.0)
+    words = _telling_features(sample, sizes[True], sizes[False])
+    return fit_positive_unlabelled(words, *_known_features(sample, words), prior=(toxic or 0) / max(n, 1))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
