@@ -27,9 +27,11 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
-#: A word with a digit or an at sign, without the punctuation around it.
-IDENTIFIER = r"(?<![^\s(\"'])(?=[^\s0-9@]*+[0-9@])[\p{L}0-9+@](?:[^\s]*[\p{L}0-9])?"
-CONTEXT = 60  # code points before an identifier in which its pattern is looked for
+#: A word with a digit or an at sign, without the punctuation around it.  A word is tried after at most three opening signs,
+#: so that a long run of them takes time by its length.
+IDENTIFIER = r"(?=[\p{L}0-9+@])(?<=(?:^|\s)[(\"']{0,3})(?=[^\s0-9@]*+[0-9@])[\p{L}0-9+@](?:[^\s]*[\p{L}0-9])?"
+#: Code points before an identifier in which its pattern is looked for; the next number serves where words are too long for one, and at last the whole text.
+CONTEXTS = (60, 1000, 20_000)
 ROUNDS = 3
 #: Least worth of a pattern, and identifiers it must stand before, to report others.
 CONFIDENCE, SUPPORT = 0.9, 10
@@ -58,11 +60,17 @@ def _forms() -> tuple:
 def _with_context(text: Column, spans: Column) -> Column:
     """Each span with its string and the two words before it, in lower case; null where there are none."""
 
+    def before(s: Column, reach: int | None) -> Column:
+        """The two words, if they are whole in the ``reach`` code points before the span."""
+        first = F.greatest(s["start"] - reach, F.lit(0)) if reach else F.lit(0)
+        part = F.concat(F.when(first == 0, " ").otherwise(""), F.substring(text, first + 1, s["start"] - first))
+        return F.nullif(F.regexp_extract(part, r"\s(\S++\s++\S++)[\s(\"']++$", 1), F.lit(""))
+
     def one(s: Column) -> Column:
-        first = F.greatest(s["start"] - CONTEXT, F.lit(0))
-        before = F.lower(F.regexp_extract(F.substring(text, first + 1, s["start"] - first), r"(\S++\s++\S++)[\s(\"']++$", 1))
+        wider = [F.when(s["start"] > reach, before(s, longer)) for reach, longer in zip(CONTEXTS, (*CONTEXTS[1:], None), strict=True)]
+        pattern = F.lower(F.coalesce(before(s, CONTEXTS[0]), *wider))
         value = F.substring(text, s["start"] + 1, s["end"] - s["start"])
-        return F.struct(s.alias("span"), value.alias("value"), F.nullif(before, F.lit("")).alias("pattern"))
+        return F.struct(s.alias("span"), value.alias("value"), pattern.alias("pattern"))
 
     return F.transform(spans, one)
 
