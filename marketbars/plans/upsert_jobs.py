@@ -3,7 +3,9 @@
 Successful long attempts are applied in request order (requested_at, then
 run_id), grouped into batches by a calendar unit of their request time.
 Each batch is one Spark job; a ledger of applied attempts makes a rerun or a
-restart after a failure skip what is already in and finish the rest.
+restart after a failure skip what is already in and finish the rest.  The
+ledger also keeps how many rows each attempt had, so an attempt whose rows
+landed in part after it was applied is applied again.
 """
 
 from __future__ import annotations
@@ -17,30 +19,45 @@ from marketbars.plans.load_jobs import enriched_runs
 from marketbars.schema import METRIC_COLUMNS
 from marketbars.session import new_table_path
 from marketbars.sources.landed import LandedTables
-from marketbars.sources.stored import append_parquet, path_exists, read_parquet
+from marketbars.sources.stored import append_parquet, path_exists, read_parquet, store_table
 from marketbars.sources.versioned import VersionedTables
 
 
+def landed_attempts(tables: LandedTables) -> DataFrame:
+    """Successful long attempts with the number of ``rows`` landed for each.
+
+    The counts are stored, so rows that land while a load runs are never counted as applied.
+    """
+    landed = tables.bar_extracts.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
+    attempts = successful_attempts(tables.fetch_runs, "long").select("run_id", "requested_at")
+    attempts = attempts.join(landed, "run_id", "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+    return store_table(attempts, "landed-attempts")[0]
+
+
+def pending_attempts(attempts: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """Attempts that were not applied yet, or have more rows than when they were."""
+    if applied is None:
+        return attempts
+    applied = applied.select(F.col("id").alias("run_id"), F.coalesce("rows", F.lit(-1)).alias("known"))
+    return attempts.join(applied, "run_id", "left").where("known is null or rows > known").drop("known")
+
+
 def pending_batches(attempts: DataFrame, applied: DataFrame | None, unit: str) -> list:
-    """Batch keys (request time truncated to ``unit``) of attempts not yet applied, in order.
+    """Batch keys (request time truncated to ``unit``) of pending attempts, in order.
 
     One key per calendar unit comes back to the driver, never run ids.
     """
-    if applied is not None:
-        attempts = attempts.join(applied.withColumnRenamed("id", "run_id"), "run_id", "left_anti")
-    keys = attempts.select(F.date_trunc(unit, "requested_at").alias("k")).distinct().orderBy("k")
+    keys = pending_attempts(attempts, applied).select(F.date_trunc(unit, "requested_at").alias("k")).distinct().orderBy("k")
     return [r.k for r in keys.collect()]
 
 
 def apply_attempts(store: MetricsStore, tables: LandedTables, unit: str = "quarter") -> MetricsStore:
-    """Apply every successful long attempt not yet in ``store``, batch by batch."""
-    attempts = successful_attempts(tables.fetch_runs, "long").select("run_id", "requested_at")
+    """Apply every pending attempt to ``store``, batch by batch."""
+    attempts = landed_attempts(tables)
     rows = landed_rows(tables.bar_extracts, tables.fetch_runs)
     for key in pending_batches(attempts, store.tables.applied("run"), unit):
-        batch = attempts.where(F.date_trunc(unit, "requested_at") == F.lit(key)).select("run_id")
-        applied = store.tables.applied("run")
-        if applied is not None:
-            batch = batch.join(applied.withColumnRenamed("id", "run_id"), "run_id", "left_anti")
+        batch = pending_attempts(attempts, store.tables.applied("run"))
+        batch = batch.where(F.date_trunc(unit, "requested_at") == F.lit(key)).select("run_id", "rows")
         store.apply(rows.join(batch, "run_id", "left_semi"), "run", batch.withColumnRenamed("run_id", "id"))
     return store
 
@@ -63,11 +80,11 @@ def append_new_runs(
     batch whose append landed but whose ledger commit did not is harmless to
     repeat: the anti-join finds its rows already stored.
     """
-    attempts = successful_attempts(tables.fetch_runs, "long").select("run_id", "requested_at")
-    rows = enriched_runs(tables).join(attempts, "run_id")
+    attempts = landed_attempts(tables)
+    rows = enriched_runs(tables).join(attempts.select("run_id", "requested_at"), "run_id")
     first = Window.partitionBy("ticker", "date").orderBy("requested_at", "run_id")
     for key in pending_batches(attempts, ledger.applied("run"), unit):
-        batch = attempts.where(F.date_trunc(unit, "requested_at") == F.lit(key)).select("run_id")
+        batch = attempts.where(F.date_trunc(unit, "requested_at") == F.lit(key)).select("run_id", "rows")
         candidates = (
             rows.join(batch, "run_id", "left_semi")
             .withColumn("_rn", F.row_number().over(first))

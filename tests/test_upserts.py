@@ -1,5 +1,7 @@
 """Keyed upserts and append-only-new loads survive reruns and stops mid-way."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +78,17 @@ def test_append_new_only_rerun_after_stop(spark, small_dir, tmp_path):
     append_new_runs(spark, t, target, VersionedTables(spark, ledger), "quarter")
     assert read_parquet(spark, target).count() == got.count()
     assert got.select("ticker", "date").distinct().count() == got.count()
+
+
+def test_rows_landing_after_their_attempt_was_applied(spark, small_dir, tmp_path):
+    whole = LandedTables(spark, small_dir)
+    part = SimpleNamespace(
+        symbols=whole.symbols, fetch_runs=whole.fetch_runs, bar_extracts=whole.bar_extracts.where(F.crc32(F.col("date").cast("string").cast("binary")) % 3 != 0)
+    )
+    store = MetricsStore(VersionedTables(spark, str(tmp_path / "grown")), whole.symbols)
+    early = apply_attempts(store, part, "year").metrics().count()
+    want = rows_of(enrich_bars(spark, small_dir))
+    assert early < len(want)
+    assert rows_of(apply_attempts(store, whole, "year").metrics()) == want
+    version = store.tables.latest()[0]
+    assert apply_attempts(store, whole, "year").tables.latest()[0] == version
