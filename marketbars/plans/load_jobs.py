@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +32,32 @@ from marketbars.sources.landed import scan_quotes as scan
 from marketbars.sources.stored import append_parquet, read_parquet
 
 RUN_KEYS = dict(series=("run_id", "ticker"), cross_section=("run_id", "date"))
+# Largest run, in landed rows, that is enriched by one task.
+MAX_ROWS_PER_RUN = 1_000_000
 
 
-def enriched_runs(tables: LandedTables) -> DataFrame:
+def large_runs(bars: DataFrame, max_rows: int = MAX_ROWS_PER_RUN) -> list[int]:
+    """Ids of the runs with more than ``max_rows`` landed rows: at most one for each ``max_rows`` rows."""
+    return [r.run_id for r in bars.groupBy("run_id").count().where(F.col("count") > max_rows).collect()]
+
+
+def enrich_runs(bars: DataFrame, symbols: DataFrame, large: Sequence[int] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Metrics of ``bars``, each run enriched alone; columns named by ``keep`` follow.
+
+    A run's bars are brought together once, and all its series and dates are worked out where
+    they lie.  Only the ``large`` runs are spread over tasks, by series and then by date.
+    """
+    is_large = F.col("run_id").isin(list(large))
+    together = (bars.where(~is_large) if large else bars).repartition("run_id")
+    rows = enrich(together, symbols, **RUN_KEYS, keep=keep)
+    return rows.unionByName(enrich(bars.where(is_large), symbols, **RUN_KEYS, keep=keep)) if large else rows
+
+
+def enriched_runs(tables: LandedTables, max_rows: int = MAX_ROWS_PER_RUN) -> DataFrame:
     """Metrics of every successful long run, each run's extract enriched alone."""
-    extracts = run_extracts(tables.bar_extracts, tables.fetch_runs, "long")
-    return enrich(extracts, tables.symbols, **RUN_KEYS)
+    large = large_runs(tables.bar_extracts, max_rows)
+    extracts = run_extracts(tables.bar_extracts, tables.fetch_runs, "long", [] if large else ["run_id"])
+    return enrich_runs(extracts, tables.symbols, large)
 
 
 def enriched_wide_runs(tables: LandedTables) -> DataFrame:

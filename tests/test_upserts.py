@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketbars.operators.incremental import MetricsStore, landed_rows
+from marketbars.plans import load_jobs
 from marketbars.plans.metrics_jobs import enrich_bars
 from marketbars.plans.upsert_jobs import append_new_runs, apply_attempts
 from marketbars.schema import METRIC_COLUMNS
@@ -80,6 +81,13 @@ def test_append_new_only_rerun_after_stop(spark, small_dir, tmp_path):
     assert got.select("ticker", "date").distinct().count() == got.count()
 
 
+def test_runs_are_shuffled_once_unless_large(spark, small_dir):
+    t = LandedTables(spark, small_dir)
+    rows = load_jobs.enriched_runs(t)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert rows_of(load_jobs.enriched_runs(t, max_rows=60)) == rows_of(rows)
+
+
 def test_rows_landing_after_their_attempt_was_applied(spark, small_dir, tmp_path):
     whole = LandedTables(spark, small_dir)
     part = SimpleNamespace(
