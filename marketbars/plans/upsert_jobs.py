@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketbars.operators.bars import successful_attempts
+from marketbars.operators.bars import run_extracts, successful_attempts
 from marketbars.operators.incremental import MetricsStore, landed_rows
-from marketbars.plans.load_jobs import enriched_runs
+from marketbars.operators.reshape import filter_valid
+from marketbars.plans.load_jobs import enrich_runs, large_runs
 from marketbars.schema import METRIC_COLUMNS
 from marketbars.session import new_table_path
 from marketbars.sources.landed import LandedTables
@@ -75,26 +76,27 @@ def append_new_runs(
 ) -> None:
     """Append each run's enriched rows only for ticker-days the target lacks.
 
-    Within a batch the earliest run (request order) of each ticker-day wins;
-    the anti-join against the target then keeps earlier batches' rows.  A
-    batch whose append landed but whose ledger commit did not is harmless to
-    repeat: the anti-join finds its rows already stored.
+    Within a batch the earliest run (request order) of each ticker-day wins,
+    unless the target holds that ticker-day from an earlier batch.  A batch
+    whose append landed but whose ledger commit did not is harmless to
+    repeat: its rows are found already stored.
+
+    A batch enriches its own runs only.  New ticker-days are marked on the
+    bars before, so that the wider metric rows need not be compared.
     """
     attempts = landed_attempts(tables)
-    rows = enriched_runs(tables).join(attempts.select("run_id", "requested_at"), "run_id")
+    large = large_runs(tables.bar_extracts)
     first = Window.partitionBy("ticker", "date").orderBy("requested_at", "run_id")
     for key in pending_batches(attempts, ledger.applied("run"), unit):
         batch = attempts.where(F.date_trunc(unit, "requested_at") == F.lit(key)).select("run_id", "rows")
-        candidates = (
-            rows.join(batch, "run_id", "left_semi")
-            .withColumn("_rn", F.row_number().over(first))
-            .where("_rn = 1")
-            .select("run_id", *METRIC_COLUMNS)
-        )
+        runs = tables.fetch_runs.join(batch, "run_id", "left_semi")
+        bars = filter_valid(run_extracts(tables.bar_extracts, runs, "long", ["ticker", "date"]))
+        bars = bars.join(runs.select("run_id", "requested_at"), "run_id").withColumn("_new", F.row_number().over(first) == 1)
         if path_exists(spark, target):
             # A first append that failed can leave an empty folder, which has no schema of its own.
-            stored = read_parquet(spark, target, candidates.schema).select("ticker", "date")
-            candidates = candidates.join(stored, ["ticker", "date"], "left_anti")
+            stored = read_parquet(spark, target, "ticker string, date date").distinct().withColumn("_stored", F.lit(True))
+            bars = bars.join(stored, ["ticker", "date"], "left").withColumn("_new", F.col("_new") & F.col("_stored").isNull())
+        candidates = enrich_runs(bars, tables.symbols, large, ["_new"]).where("_new").drop("_new")
         append_parquet(candidates, target)
         ledger.commit(0, {"target": target}, "run", batch.withColumnRenamed("run_id", "id"))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketbars.operators.incremental import MetricsStore, landed_rows
-from marketbars.plans import load_jobs
+from marketbars.plans import load_jobs, upsert_jobs
 from marketbars.plans.metrics_jobs import enrich_bars
 from marketbars.plans.upsert_jobs import append_new_runs, apply_attempts
 from marketbars.schema import METRIC_COLUMNS
@@ -81,6 +81,18 @@ def test_append_new_only_rerun_after_stop(spark, small_dir, tmp_path):
     assert got.select("ticker", "date").distinct().count() == got.count()
 
 
+def test_each_run_is_enriched_once(spark, small_dir, tmp_path, monkeypatch):
+    t, runs = LandedTables(spark, small_dir), []
+
+    def enrich_runs(bars, *args):
+        runs.extend(r.run_id for r in bars.select("run_id").distinct().collect())
+        return load_jobs.enrich_runs(bars, *args)
+
+    monkeypatch.setattr(upsert_jobs, "enrich_runs", enrich_runs)
+    append_new_runs(spark, t, str(tmp_path / "target"), VersionedTables(spark, str(tmp_path / "ledger")), "quarter")
+    assert sorted(runs) == sorted(r.run_id for r in load_jobs.enriched_runs(t).select("run_id").distinct().collect())
+
+
 def test_runs_are_shuffled_once_unless_large(spark, small_dir):
     t = LandedTables(spark, small_dir)
     rows = load_jobs.enriched_runs(t)
