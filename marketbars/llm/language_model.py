@@ -7,8 +7,8 @@ n-gram, whatever its length.
 
 The n-grams of all training texts are counted by Spark.  Tasks then fill the filter's segments,
 and the whole filter is broadcast.  It grows with the corpus up to a set size.  Beyond that, it
-holds the n-grams from the least count on with which they fit, and the model falls back on word
-frequencies for rarer ones, as it does for n-grams never seen.
+holds the n-grams from the least count on with which they fit; tokens with n-grams that it lacks
+are joined with the counts of the rarer ones, so that every count takes part in the scores.
 
 Scores by exact word counts need every word's count, which no bounded table holds.  Frequent
 words, which make up most of any text, are broadcast; the others are joined with their counts.
@@ -44,6 +44,7 @@ class LogCountFilter:
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, base: float = BASE, probes: int = PROBES, size: int | None = None):
         self.base, self.probes, self.segments = base, probes, 1
+        self.least = 0  # the level from which on keys are held; 0: all are
         levels = np.where(counts > 0, 1 + np.floor(np.log(np.maximum(counts, 1)) / math.log(base) + 1e-9), 0).astype(np.int64)
         self.size = size or max(64, int(levels.sum() * probes / math.log(2)))
         slots = np.zeros(self.size, bool)
@@ -95,6 +96,12 @@ def level_count(levels: np.ndarray, base: float = BASE) -> np.ndarray:
     return np.where(levels > 0, (least(levels - 1) + least(levels) - 1) / 2, 0.0)
 
 
+def _count_of(level: Column) -> Column:
+    """What ``level_count`` gives for a level above 0."""
+    least = lambda n: F.ceil(F.pow(F.lit(BASE), n) - 1e-6)
+    return (least(level - 1) + least(level) - 1) / 2
+
+
 def _level(count: str) -> Column:
     """How many entries a count above 0 has, as ``LogCountFilter`` gives it."""
     return (1 + F.floor(F.log(count) / math.log(BASE) + 1e-9)).cast("int")
@@ -120,13 +127,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _least_level(levels: DataFrame, room: int) -> tuple[int, int]:
-    """The least ``level`` from which on the sum of ``entries`` is at most ``room``, and that sum."""
+    """The least ``level`` from which on the sum of ``entries`` is at most ``room`` (0: all levels), and that sum."""
     least, total = 256, 0
     for row in levels.groupBy("level").agg(F.sum("entries").alias("entries")).orderBy(F.desc("level")).collect():
         if total + row.entries > room:
-            break
+            return least, total
         least, total = row.level, total + row.entries
-    return least, total
+    return 0, total
 
 
 def fill_filter(grams: DataFrame, filter_bytes: int) -> LogCountFilter:
@@ -144,10 +151,31 @@ def fill_filter(grams: DataFrame, filter_bytes: int) -> LogCountFilter:
     placed = grams.where(F.col("level") >= least).select(F.shiftright(F.shiftrightunsigned("key", 32) * segments, 32).alias("segment"), "key", "seen")
     filled = placed.groupBy("segment").applyInArrow(fill, "segment long, bits binary").toArrow()  # at most filter_bytes
     bits = dict(zip(filled["segment"].to_pylist(), filled["bits"].to_pylist(), strict=True))
-    return LogCountFilter.joined([bits.get(i, bytes(SEGMENT_BYTES)) for i in range(segments)])
+    whole = LogCountFilter.joined([bits.get(i, bytes(SEGMENT_BYTES)) for i in range(segments)])
+    whole.least = least
+    return whole
+
+
+OPEN = pa.struct([("key", pa.int64()), ("place", pa.int32()), ("kind", pa.int8()), ("before", pa.float64()), ("word", pa.float64()), ("pair", pa.float64())])
+SCORED = "doc_id long, learn boolean, n_tokens long, n_known long, base_part double, score double, rare array<long>, " \
+    "open array<struct<key long, place int, kind byte, before double, word double, pair double>>"
+
+
+def _open(keys: list[np.ndarray], counts: list[np.ndarray], firsts: np.ndarray) -> pa.Array:
+    """For each text the n-grams without a count: their key, the token's place, the kind of n-gram and the token's counts."""
+    place, kind = np.nonzero(np.stack(counts, 1) == 0)
+    ends = np.append(np.searchsorted(place, firsts), len(place)).astype(np.int32)
+    columns = [np.stack(keys, 1)[place, kind].view(np.int64), place.astype(np.int32), kind.astype(np.int8), *[c[place].astype(float) for c in counts]]
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(OPEN)))
 
 
-SCORED = "doc_id long, learn boolean, n_tokens long, n_known long, base_part double, score double, rare array<long>"
+def _open_scores(scored: DataFrame, rest: DataFrame, weight: float, total: int) -> DataFrame:
+    """For each ``row`` the score ``open_score`` of its open tokens, whose missing counts come from ``rest``."""
+    asked = scored.select("row", F.inline("open")).join(rest.select("key", _count_of(F.col("level")).alias("found")), "key", "left")
+    found = [F.max(F.when(F.col("kind") == i, F.coalesce("found", F.lit(0.0))).otherwise(F.col(c))).alias(c) for i, c in enumerate(("before", "word", "pair"))]
+    share = F.when(F.col("before") > 0, weight).otherwise(0.0)
+    chance = share * F.least(F.col("pair") / F.greatest("before", F.lit(1.0)), F.lit(1.0)) + (1 - share) * (F.col("word") + 1) / total
+    return asked.repartition("row").groupBy("row", "place").agg(*found).groupBy("row").agg(F.sum(F.log10(chance)).alias("open_score"))
 
 
 def _score(batch: pa.RecordBatch, counts: LogCountFilter, words: np.ndarray, seen: np.ndarray, weight: float, total: int) -> pa.RecordBatch:
@@ -167,12 +195,18 @@ def _score(batch: pa.RecordBatch, counts: LogCountFilter, words: np.ndarray, see
     before[firsts] = word[-1]  # a text's first word follows an end
     keys, place = np.unique(bigrams, return_inverse=True)
     pair = level_count(counts.levels(keys))[place]
+    if counts.least == 2:  # the filter lacks only n-grams seen once, as each of a training text is at least
+        own = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), sizes)
+        word, before, pair = np.maximum(word, own), np.maximum(before, own), np.maximum(pair, own)
+    settled = (before > 0) & (word > 0) & (pair > 0) | (counts.least == 0)
+    asked = [x[~settled] for x in (np.append(_END, tokens[:-1]), tokens, bigrams, before, word, pair)]
     share = np.where(before > 0, weight, 0)
     chance = share * np.minimum(pair / np.maximum(before, 1), 1) + (1 - share) * (word + 1) / total
     return pa.RecordBatch.from_arrays([
-        batch["doc_id"], batch["learn"], pa.array(sizes, pa.int64()), pa.array(add((exact > 0).astype(np.int64))), pa.array(add(np.log10(exact + 1.0))), pa.array(add(np.log10(chance))),
+        batch["doc_id"], batch["learn"], pa.array(sizes, pa.int64()), pa.array(add((exact > 0).astype(np.int64))), pa.array(add(np.log10(exact + 1.0))), pa.array(add(np.where(settled, np.log10(chance), 0))),
         pa.ListArray.from_arrays(np.append(0, np.cumsum(add(rare.astype(np.int64)))).astype(np.int32), pa.array(tokens[rare].view(np.int64))),
-    ], names=["doc_id", "learn", "n_tokens", "n_known", "base_part", "score", "rare"])
+        _open(asked[:3], asked[3:], np.append(0, np.cumsum(~settled))[firsts]),
+    ], names=["doc_id", "learn", "n_tokens", "n_known", "base_part", "score", "rare", "open"])
 
 
 def score_documents(docs: DataFrame, learn: Column, weight: float = 0.2, filter_bytes: int = 64 << 20, frequent_words: int = 1 << 20) -> DataFrame:
@@ -181,8 +215,8 @@ def score_documents(docs: DataFrame, learn: Column, weight: float = 0.2, filter_
     ``learn`` is a Boolean column expression; null counts as false.  A word's probability is
     ``weight`` times its share among the followers of the word before, plus the rest times its
     smoothed share among all words.  A text's end is scored as a word.  ``filter_bytes`` bounds the
-    filter that is broadcast, and ``frequent_words`` the exact word counts sent along with it; the
-    latter changes no result.
+    filter that is broadcast, and ``frequent_words`` the exact word counts sent along with it; neither
+    leaves out a count.
 
     Returns for each row ``doc_id``, ``learn``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (log10 probability by smoothed word counts alone)
@@ -214,7 +248,12 @@ def score_documents(docs: DataFrame, learn: Column, weight: float = 0.2, filter_
     scored, _ = store_table(scored, "language-model-scores")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words.where(F.col("level") < least).select("key", "seen"), "key")
     rare = rare.groupBy("row").agg(F.count_if(F.col("seen") > 0).alias("more_known"), F.sum(F.log10(F.col("seen") + 1)).alias("more"))
-    return scored.join(rare, "row", "left").select(
+    parts, score = scored.join(rare, "row", "left"), F.col("score")
+    if counts.least:
+        rest = grams.where("seen > 0").select("key", _level("seen").alias("level")).where(F.col("level") < counts.least)
+        parts = parts.join(_open_scores(scored, rest, weight, total), "row", "left")
+        score += F.coalesce("open_score", F.lit(0.0))
+    return parts.select(
         "doc_id", "learn", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base_part") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * math.log10(total)).alias("base_score"), "score",
+        (F.col("base_part") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * math.log10(total)).alias("base_score"), score.alias("score"),
     )
