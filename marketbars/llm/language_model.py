@@ -29,7 +29,7 @@ from marketbars.sources.stored import store_table
 
 BASE, PROBES = 1.5, 8
 SEGMENT_BYTES = 1 << 20  # of the filter; each is filled by one task
-COUNTED_BYTES = 8 << 20  # text whose n-grams are counted before they are shuffled
+SCORED_BYTES = 2 << 20  # text scored at once, beside the filter that each task holds
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and before its first word
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -114,16 +114,23 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, mix(np.append(_END, tokens[:-1])[: len(tokens)] * _FACTOR + tokens), counts + 1
 
 
+def _counts(texts: pa.Array, learn: np.ndarray) -> pa.RecordBatch:
+    """Distinct n-grams of some texts: how often they are in those to ``learn`` from, and words also in all."""
+    words, bigrams, counts = _tokens(texts)
+    learn = np.repeat(learn, counts)
+    pairs, seen = np.unique(bigrams[learn], return_counts=True)
+    del bigrams  # arrays of this size decide how much memory a task takes
+    keys, place = np.unique(words, return_inverse=True)
+    columns = np.append(keys, pairs).view(np.int64), np.append(np.bincount(place, learn, len(keys)).astype(np.int64), seen), np.append(np.bincount(place, minlength=len(keys)), seen * 0)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "seen", "used"])
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct n-grams of some texts: how often they are in training texts, and words also in all."""
+    """``_counts`` of a limited amount of text at a time."""
     for batch in batches:
-        for first, last in chunks(text_bytes(batch["text"])[1], COUNTED_BYTES):
-            words, bigrams, counts = _tokens(batch["text"].slice(first, last - first))
-            learn = np.repeat(batch["learn"].to_numpy(zero_copy_only=False)[first:last], counts)
-            keys, place = np.unique(words, return_inverse=True)
-            pairs, seen = np.unique(bigrams[learn], return_counts=True)
-            columns = np.append(keys, pairs).view(np.int64), np.append(np.bincount(place, learn, len(keys)).astype(np.int64), seen), np.append(np.bincount(place, minlength=len(keys)), seen * 0)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "seen", "used"])
+        learn = batch["learn"].to_numpy(zero_copy_only=False)
+        for first, last in chunks(text_bytes(batch["text"])[1]):
+            yield _counts(batch["text"].slice(first, last - first), learn[first:last])
 
 
 def _least_level(levels: DataFrame, room: int) -> tuple[int, int]:
@@ -241,7 +248,7 @@ def score_documents(docs: DataFrame, learn: Column, weight: float = 0.2, filter_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in chunks(text_bytes(batch["text"])[1]):
+            for first, last in chunks(text_bytes(batch["text"])[1], SCORED_BYTES):
                 yield _score(batch.slice(first, last - first), *model.value, weight, total)
 
     scored = rows.mapInArrow(score, SCORED).withColumn("row", F.monotonically_increasing_id())

@@ -12,8 +12,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text hashed at once; the arrays below take about forty bytes for each.
+#: Bytes of text that a task works on at once.
 CHUNK_BYTES = 4 << 20
+#: Bytes of text hashed at once; the arrays below take about forty bytes for each.
+HASHED_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C13  # odd, and 3 modulo 4, so that swapped bytes change the hash
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -89,13 +91,13 @@ def word_hashes(column: pa.Array | pa.ChunkedArray, between: np.ndarray = SPACE,
     """
     data, offsets = text_bytes(column)
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for first, last in chunks(offsets):
+    for first, last in chunks(offsets, HASHED_BYTES):
         own = offsets[first : last + 1] - offsets[first]
         part = data[offsets[first] : offsets[last]]
         starts, ends, n = word_bounds(part, own, between)
         if longest:
             ends = np.minimum(ends, starts + longest)
-        bits = max(22, int(len(part)).bit_length())
+        bits = max(20, int(len(part)).bit_length())
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_VALUES[part] * _powers(bits, _BASE)[: len(part)], out=sums[1:])
         hashes.append(mix((sums[ends] - sums[starts]) * _powers(bits, _INVERSE)[starts]))
