@@ -33,7 +33,6 @@ SCORED_BYTES = 2 << 20  # text scored at once, beside the filter that each task
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and before its first word
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
-_BIT = np.uint8(128) >> np.arange(8, dtype=np.uint8)
 
 
 class LogCountFilter:
@@ -79,11 +78,12 @@ class LogCountFilter:
         while len(live):
             start, place, step = self._slots(keys[live], level)
             for _ in range(self.probes):
-                slot = self._slot(start, place)
-                found = self.bits[slot >> np.uint64(3)] & _BIT[(slot & np.uint64(7)).astype(np.uint8)] != 0
+                slot = self._slot(start, place).view(np.int64)  # numpy looks up signed places faster
+                found = (self.bits.take(slot >> 3) << (slot & 7).astype(np.uint8) & 128).astype(bool)
                 if not found.all():
                     live, start, place, step = live[found], start[found], place[found], step[found]
-                place = place + step & _LOW
+                place += step
+                place &= _LOW
             out[live] = level
             level += 1
         return out
@@ -185,18 +185,23 @@ def _open_scores(scored: DataFrame, rest: DataFrame, weight: float, total: int)
     return asked.repartition("row").groupBy("row", "place").agg(*found).groupBy("row").agg(F.sum(F.log10(chance)).alias("open_score"))
 
 
-def _score(batch: pa.RecordBatch, counts: LogCountFilter, words: np.ndarray, seen: np.ndarray, weight: float, total: int) -> pa.RecordBatch:
-    """Scores by the model, those parts of the base scores that frequent ``words`` give, and all rarer words."""
+def _score(batch: pa.RecordBatch, counts: LogCountFilter, words: np.ndarray, seen: np.ndarray, held: np.ndarray, weight: float, total: int) -> pa.RecordBatch:
+    """Scores by the model, those parts of the base scores that frequent ``words`` give, and all rarer words.
+
+    ``held`` are the levels of the frequent words in the filter, which would take the most probes.
+    """
     tokens, bigrams, sizes = _tokens(batch["text"])
     firsts = np.cumsum(sizes) - sizes
     add = lambda x: np.add.reduceat(x, firsts)
 
     keys, place = np.unique(tokens, return_inverse=True)
-    word = level_count(counts.levels(keys))[place]
     at = np.minimum(np.searchsorted(words, keys), max(len(words) - 1, 0))
     frequent = words[at] == keys if len(words) else np.zeros(len(keys), bool)
     exact = (np.where(frequent, seen[at], 0) if len(words) else np.zeros(len(keys), np.int64))[place]
     rare = ~frequent[place]
+    levels = np.zeros(len(keys), np.uint8)
+    levels[frequent], levels[~frequent] = held[at[frequent]], counts.levels(keys[~frequent])
+    word = level_count(levels)[place]
 
     before = np.append(0, word[:-1])
     before[firsts] = word[-1]  # a text's first word follows an end
@@ -243,7 +248,8 @@ def score_documents(docs: DataFrame, learn: Column, weight: float = 0.2, filter_
     known = words.where(F.col("level") >= least).select("key", "seen").toArrow()  # at most frequent_words rows
     keys, seen = known["key"].to_numpy().view(np.uint64), known["seen"].to_numpy()
     order = np.argsort(keys)
-    model = spark.sparkContext.broadcast((counts, keys[order], seen[order]))
+    keys, seen = keys[order], seen[order]
+    model = spark.sparkContext.broadcast((counts, keys, seen, counts.levels(keys)))
     total = n + kinds + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
